@@ -1,0 +1,28 @@
+"""Joins against lookup tables whose size is checked before they are broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup table (rows) that is shipped whole to every task.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on,
+    how: str = "left",
+    max_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join a fact table to a lookup table, broadcasting the lookup only if it is small.
+
+    The row count of the lookup side is measured first (lookup tables such as rates or
+    budgets are tiny, so this costs one short job). Under ``max_rows`` the join is a
+    broadcast hash join and the fact side is never shuffled; above it Spark plans a
+    shuffle join, with adaptive execution free to re-plan it at run time.
+    """
+    if lookup.limit(max_rows + 1).count() <= max_rows:
+        lookup = F.broadcast(lookup)
+    return facts.join(lookup, on, how)
