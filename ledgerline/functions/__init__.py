@@ -4,7 +4,9 @@ from ledgerline.functions.parse import (
     is_calendar_date,
     month_key,
     parse_decimal,
+    parse_decimal_stripped,
     parse_loose_date,
+    parse_loose_date_stripped,
 )
 from ledgerline.functions.text import blank_to_null, clean, strip_ws, trim_spaces
 
@@ -14,7 +16,9 @@ __all__ = [
     "is_calendar_date",
     "month_key",
     "parse_decimal",
+    "parse_decimal_stripped",
     "parse_loose_date",
+    "parse_loose_date_stripped",
     "strip_ws",
     "trim_spaces",
 ]

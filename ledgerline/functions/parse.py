@@ -1,4 +1,10 @@
-"""Parsing of amounts and dates held as text, exactly and without Python per row."""
+"""Parsing of amounts and dates held as text, exactly and without Python per row.
+
+The ``*_stripped`` forms expect text already stripped of surrounding white space, so a
+plan can strip each column once in one projection and parse it in the next (Spark does
+not share a sub-expression between the branches of a CASE, so stripping inside the
+parser would run the regular expression several times per row).
+"""
 
 from __future__ import annotations
 
@@ -11,7 +17,7 @@ from ledgerline.functions.text import strip_ws
 DECIMAL_TEXT = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 # yyyy, yyyy-M or yyyy-M-d with a four-digit year.
-_LOOSE_DATE = r"\A[0-9]{4}(?:-[0-9]{1,2}){0,2}\z"
+LOOSE_DATE = r"\A[0-9]{4}(?:-[0-9]{1,2}){0,2}\z"
 
 # The loaders' date rule: four digits other than 0000, then one or two digits twice.
 LOADER_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
@@ -21,44 +27,40 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_decimal(c: Column | str, precision: int = 18, scale: int = 2) -> Column:
-    """Text to DECIMAL(precision, scale), rounding half up; NULL unless it is a number.
+def parse_decimal_stripped(s: Column | str, precision: int = 18, scale: int = 2) -> Column:
+    """Stripped text to DECIMAL(precision, scale), rounding half up; NULL unless a number.
 
-    Surrounding white space is stripped first. Values that do not fit are NULL, so the
-    expression never raises, with or without ANSI mode.
+    Values that do not fit are NULL, so the expression never raises, ANSI mode or not.
     """
-    s = strip_ws(_col(c))
+    s = _col(s)
     return F.when(s.rlike(DECIMAL_TEXT), s.try_cast(f"decimal({precision},{scale})"))
 
 
-def _make_valid_date(y: Column, m: Column, d: Column) -> Column:
-    """make_date(y, m, d) when the parts name a real calendar day, else NULL."""
-    first = F.make_date(y, m, F.lit(1))
-    return F.when(
-        m.between(1, 12),
-        F.when(d.between(F.lit(1), F.dayofmonth(F.last_day(first))), F.make_date(y, m, d)),
-    )
+def parse_decimal(c: Column | str, precision: int = 18, scale: int = 2) -> Column:
+    """Like ``parse_decimal_stripped`` after stripping surrounding white space."""
+    return parse_decimal_stripped(strip_ws(_col(c)), precision, scale)
+
+
+def parse_loose_date_stripped(s: Column | str) -> Column:
+    """Stripped text as yyyy-M-d, yyyy-M or yyyy (missing parts are 1), else NULL.
+
+    Spark's date cast reads exactly these forms once the pattern is checked, and gives
+    NULL for days that do not exist, such as 2024-02-30.
+    """
+    s = _col(s)
+    return F.when(s.rlike(LOOSE_DATE), s.try_cast("date"))
 
 
 def parse_loose_date(c: Column | str) -> Column:
-    """Stripped text as yyyy-M-d, yyyy-M or yyyy (missing parts are 1), else NULL."""
-    s = strip_ws(_col(c))
-    parts = F.split(s, "-")
-    y = F.get(parts, 0).try_cast("int")
-    m = F.coalesce(F.get(parts, 1), F.lit("1")).try_cast("int")
-    d = F.coalesce(F.get(parts, 2), F.lit("1")).try_cast("int")
-    return F.when(s.rlike(_LOOSE_DATE), _make_valid_date(y, m, d))
+    """Like ``parse_loose_date_stripped`` after stripping surrounding white space."""
+    return parse_loose_date_stripped(strip_ws(_col(c)))
 
 
 def is_calendar_date(c: Column | str) -> Column:
     """True when the text, unstripped, is yyyy-M-d naming a real day in a year from 0001."""
     s = F.coalesce(_col(c), F.lit(""))
-    parts = F.split(s, "-")
-    y = F.get(parts, 0).try_cast("int")
-    m = F.get(parts, 1).try_cast("int")
-    d = F.get(parts, 2).try_cast("int")
     return F.coalesce(
-        F.when(s.rlike(LOADER_DATE), _make_valid_date(y, m, d).isNotNull()), F.lit(False)
+        F.when(s.rlike(LOADER_DATE), s.try_cast("date").isNotNull()), F.lit(False)
     )
 
 

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import blank_to_null, parse_decimal, parse_loose_date, trim_spaces
+from ledgerline.functions import (
+    blank_to_null,
+    parse_decimal_stripped,
+    parse_loose_date_stripped,
+    strip_ws,
+    trim_spaces,
+)
 from ledgerline.operators.dedupe import latest_per_transaction
 from ledgerline.operators.lookup import lookup_join
 
@@ -47,7 +53,12 @@ def fx_convert(raw: DataFrame, rates: DataFrame) -> DataFrame:
         "transaction_id",
         "_ingested_at",
         F.upper(trim_spaces("currency")).alias("currency"),
-        parse_decimal("amount").alias("amount"),
+        strip_ws("amount").alias("amount_s"),
+    ).select(
+        "transaction_id",
+        "_ingested_at",
+        "currency",
+        parse_decimal_stripped("amount_s").alias("amount"),
     )
     joined = lookup_join(typed, load_rates(rates), "currency", "left")
     return joined.select(
@@ -61,12 +72,19 @@ def fx_convert(raw: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def type_transactions(latest: DataFrame) -> DataFrame:
-    """Type and clean raw survivors, before the rate lookup."""
-    return latest.select(
+    """Type and clean raw survivors, before the rate lookup.
+
+    Date and amount are stripped in one projection and parsed in the next, so each
+    regular expression runs once per row.
+    """
+    stripped = latest.withColumns(
+        {"_date_s": strip_ws("date"), "_amount_s": strip_ws("amount")}
+    )
+    return stripped.select(
         trim_spaces("transaction_id").alias("transaction_id"),
-        parse_loose_date("date").alias("date"),
+        parse_loose_date_stripped("_date_s").alias("date"),
         trim_spaces("merchant").alias("merchant"),
-        parse_decimal("amount").alias("amount"),
+        parse_decimal_stripped("_amount_s").alias("amount"),
         F.upper(trim_spaces("currency")).alias("currency"),
         F.lower(trim_spaces("type")).alias("type"),
         blank_to_null(trim_spaces("category")).alias("category"),
@@ -108,5 +126,5 @@ def curate_budgets(raw_budgets: DataFrame) -> DataFrame:
     )
     return usable.select(
         trim_spaces("category").alias("category"),
-        parse_decimal("monthly_budget_eur").alias("monthly_budget_eur"),
-    )
+        strip_ws("monthly_budget_eur").alias("budget_s"),
+    ).select("category", parse_decimal_stripped("budget_s").alias("monthly_budget_eur"))
