@@ -71,7 +71,7 @@ def fx_convert(raw: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def type_transactions(latest: DataFrame) -> DataFrame:
+def type_transactions(latest: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Type and clean raw survivors, before the rate lookup.
 
     Date and amount are stripped in one projection and parsed in the next, so each
@@ -92,20 +92,21 @@ def type_transactions(latest: DataFrame) -> DataFrame:
         blank_to_null(trim_spaces("notes")).alias("notes"),
         "_source",
         "_ingested_at",
+        *carry,
     )
 
 
-def convert_typed(typed: DataFrame, rates: DataFrame) -> DataFrame:
+def convert_typed(typed: DataFrame, rates: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Attach amount_eur to typed rows and put the columns in curated order."""
     joined = lookup_join(typed, load_rates(rates), "currency", "left")
     return joined.withColumn(
         "amount_eur", to_eur(F.col("amount"), F.col("rate_to_eur"))
-    ).select(*CURATED_COLUMNS)
+    ).select(*CURATED_COLUMNS, *carry)
 
 
-def curate_latest(latest: DataFrame, rates: DataFrame) -> DataFrame:
-    """Curate rows that are already one survivor per raw id."""
-    return convert_typed(type_transactions(latest), rates)
+def curate_latest(latest: DataFrame, rates: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Curate rows that are already one survivor per raw id, keeping ``carry`` columns."""
+    return convert_typed(type_transactions(latest, carry), rates, carry)
 
 
 def curate_transactions(raw: DataFrame, rates: DataFrame) -> DataFrame:

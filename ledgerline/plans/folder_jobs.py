@@ -385,3 +385,117 @@ def gated_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         _read(spark, tables_dir, "raw_budgets"),
     )
     return status
+
+
+# Incremental merges.
+
+
+def _merged(spark, tables_dir, name: str):
+    """Warehouse, initial state (rows loaded before the cut-off) and the merge of the rest."""
+    from ledgerline.operators import incremental as M
+
+    raw = _read(spark, tables_dir, "raw_txn")
+    rates = _read(spark, tables_dir, "fx_rates")
+    cut = F.lit(RUN.cutoff).cast("timestamp")
+    wh = _warehouse(spark, name)
+    wh.overwrite("curated_state", M.state_from_raw(raw.where(F.col("_ingested_at") < cut), rates))
+    state = wh.read("curated_state")
+    return wh, state, M.Merge(state, raw.where(F.col("_ingested_at") >= cut), rates)
+
+
+def incremental_curate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the curated table from rows before the cut-off, then merge the later rows."""
+    from ledgerline.operators.incremental import curated_view
+
+    wh, _, merge = _merged(spark, tables_dir, "incremental-curate")
+    wh.overwrite("curated_state", merge.state)
+    return curated_view(wh.read("curated_state"))
+
+
+def incremental_monthly_burn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Update the stored burn report after merging the rows from the cut-off on."""
+    from ledgerline.operators.incremental import curated_view, update_monthly_burn
+
+    wh, state, merge = _merged(spark, tables_dir, "incremental-burn")
+    wh.overwrite("fct_monthly_burn", G.monthly_burn(curated_view(state)))
+    updated = update_monthly_burn(wh.read("fct_monthly_burn"), merge)
+    wh.overwrite("fct_monthly_burn", updated)
+    wh.overwrite("curated_state", merge.state)
+    return wh.read("fct_monthly_burn")
+
+
+def incremental_income_vs_expense(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Update the stored cash-flow report after merging the rows from the cut-off on."""
+    from ledgerline.operators.incremental import curated_view, update_income_vs_expense
+
+    wh, state, merge = _merged(spark, tables_dir, "incremental-cash-flow")
+    wh.overwrite("fct_income_vs_expense", G.income_vs_expense(curated_view(state)))
+    updated = update_income_vs_expense(wh.read("fct_income_vs_expense"), merge)
+    wh.overwrite("fct_income_vs_expense", updated)
+    wh.overwrite("curated_state", merge.state)
+    return wh.read("fct_income_vs_expense")
+
+
+def incremental_subscription_tracker(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Update the stored subscription report after merging the rows from the cut-off on."""
+    from ledgerline.operators.incremental import curated_view, update_subscription_tracker
+
+    wh, state, merge = _merged(spark, tables_dir, "incremental-subscriptions")
+    wh.overwrite("dim_subscription_tracker", R.subscription_tracker(curated_view(state)))
+    updated = update_subscription_tracker(wh.read("dim_subscription_tracker"), merge)
+    wh.overwrite("dim_subscription_tracker", updated)
+    wh.overwrite("curated_state", merge.state)
+    return wh.read("dim_subscription_tracker")
+
+
+# Streams over the folder's append-only tables.
+
+
+def stream_latest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the raw log into a latest-row-per-id table."""
+    from ledgerline.streaming.latest import stream_latest
+
+    wh = _warehouse(spark, "stream-latest")
+    return stream_latest(wh, tables_dir, f"{wh.root}/_checkpoint", name_glob="raw_txn.parquet")
+
+
+def stream_monthly_burn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the raw log into the monthly burn report."""
+    from ledgerline.streaming.burn import stream_monthly_burn as run
+
+    wh = _warehouse(spark, "stream-burn")
+    return run(
+        wh, tables_dir, _read(spark, tables_dir, "fx_rates"), f"{wh.root}/_checkpoint",
+        name_glob="raw_txn.parquet",
+    )
+
+
+def stream_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the drop-folder listing through CSV loads; returns every row appended."""
+    from ledgerline.streaming.csv_files import stream_csv_ingest as run
+
+    wh = _warehouse(spark, "stream-csv", {I.LOADED: f"{tables_dir}/loaded_files.parquet"})
+    return run(
+        wh, tables_dir, RUN.folder, f"{wh.root}/_checkpoint", _currencies(), RUN.max_bytes,
+        name_glob="upload_files.parquet",
+    )
+
+
+def scheduled_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spreadsheet load, CSV load and gated refresh over the folder's raw tables."""
+    from ledgerline.plans.schedule import scheduled_run as run
+
+    wh = _warehouse(
+        spark,
+        "scheduled",
+        {
+            I.RAW: f"{tables_dir}/raw_txn.parquet",
+            I.BUDGETS: f"{tables_dir}/raw_budgets.parquet",
+            I.LOADED: f"{tables_dir}/loaded_files.parquet",
+        },
+    )
+    return run(
+        wh, _read(spark, tables_dir, "sheet_txn"), _read(spark, tables_dir, "budget_tab"),
+        _read(spark, tables_dir, "upload_files"), _read(spark, tables_dir, "fx_rates"),
+        RUN.folder, RUN.ingested_at, _currencies(), RUN.max_bytes,
+    )

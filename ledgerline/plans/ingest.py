@@ -76,9 +76,15 @@ class CsvLoad:
         self.run_id = run_id or f"csv-{uuid.uuid4().hex[:12]}"
 
     def stage(self) -> int:
-        """Write the file report of this run; returns the number of pending files."""
+        """Write the file report of this run; returns the number of pending files.
+
+        Nothing is written when no file is pending.
+        """
         manifest = self.wh.read(LOADED, MANIFEST)
-        parsed = parse_files(pending(self.files, manifest, self.folder), self.max_bytes)
+        files = pending(self.files, manifest, self.folder)
+        if files.limit(1).count() == 0:
+            return 0
+        parsed = parse_files(files, self.max_bytes)
         report = file_admission(parsed, tuple(_FILE_KEY)).withColumn(
             "run_id", F.lit(self.run_id)
         )
@@ -113,11 +119,17 @@ class CsvLoad:
         return self.wh.append(LOADED, entries.select(*MANIFEST.names), tag=self.run_id)
 
     def run(self) -> dict:
-        """All three steps; nothing is written when no file is pending."""
-        if self.stage() == 0:
+        """All three steps, each skipped if this run id already committed it.
+
+        Rerunning a run id after a stop therefore completes it without repeating a write.
+        """
+        if not self.wh.committed(FILE_REPORT, self.run_id) and self.stage() == 0:
             return {"files": 0, "rows": 0, "manifest": 0}
-        rows = self.append_rows()
-        entries = self.record_manifest()
+        rows = entries = 0
+        if not self.wh.committed(RAW, self.run_id):
+            rows = self.append_rows()
+        if not self.wh.committed(LOADED, self.run_id):
+            entries = self.record_manifest()
         return {"files": self.report().count(), "rows": rows, "manifest": entries}
 
     def appended(self) -> DataFrame:

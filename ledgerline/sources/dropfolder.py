@@ -93,48 +93,49 @@ def _split_fields(record: Column) -> Column:
     return F.transform(fields, _unquote)
 
 
+def _body(content: Column) -> Column:
+    """File content as text, without a leading byte-order mark (bytes kept as they are)."""
+    text = content.cast("string")
+    return F.when(text.startswith(_BOM), F.substring(text, 2, 1 << 30)).otherwise(text)
+
+
 def parse_files(files: DataFrame, max_bytes: int = MAX_FILE_BYTES) -> DataFrame:
     """Judge and parse each file row.
 
     Adds ``reason`` (the first rejecting rule, NULL for an accepted file), ``header``
     (array of names) and ``rows`` (array of records, each an array of fields, the header
     excluded). Parsing only happens for files that pass the size, encoding and quote
-    checks; the others get NULL arrays.
+    checks; the others get NULL arrays. Each stage is its own projection, so the decoded
+    text and the parsed arrays are computed once per file.
     """
-    text = F.col("content").cast("string")
-    utf8 = F.is_valid_utf8(text)
-    body = F.when(text.startswith(_BOM), F.substring(text, 2, 1 << 30)).otherwise(text)
+    staged = files.withColumn("_body", _body(F.col("content")))
+    body = F.col("_body")
     quotes = F.length(body) - F.length(F.replace(body, F.lit('"'), F.lit("")))
     pre = (
         F.when(F.col("length") > max_bytes, "too_large")
-        .when(~utf8, "bad_encoding")
+        .when(~F.is_valid_utf8(body), "bad_encoding")
         .when(body == "", "no_header")
         .when(quotes % 2 == 1, "unclosed_quote")
     )
-    staged = files.withColumn("reason", pre).withColumn(
-        "parsed",
-        F.when(
-            F.col("reason").isNull(), F.transform(_split_records(body), _split_fields)
-        ),
-    )
-    header = F.get(F.col("parsed"), 0)
-    rows = F.slice(F.col("parsed"), 2, 1 << 30)
+    staged = staged.withColumn("_pre", pre)
+    staged = staged.withColumn(
+        "_parsed",
+        F.when(F.col("_pre").isNull(), F.transform(_split_records(body), _split_fields)),
+    ).drop("_body")
+    staged = staged.withColumns(
+        {"header": F.get(F.col("_parsed"), 0), "rows": F.slice(F.col("_parsed"), 2, 1 << 30)}
+    ).drop("_parsed")
     widest = F.aggregate(
-        F.transform(rows, lambda r: F.size(r)), F.lit(0), lambda acc, x: F.greatest(acc, x)
+        F.transform("rows", lambda r: F.size(r)), F.lit(0), lambda acc, x: F.greatest(acc, x)
     )
     required = F.array(*[F.lit(c) for c in INPUT_COLUMNS])
-    missing = F.size(F.array_except(required, header)) > 0
+    missing = F.size(F.array_except(required, F.col("header"))) > 0
     reason = (
-        F.when(F.col("reason").isNotNull(), F.col("reason"))
-        .when(widest > F.size(header), "extra_value")
+        F.when(F.col("_pre").isNotNull(), F.col("_pre"))
+        .when(widest > F.size("header"), "extra_value")
         .when(missing, "missing_columns")
     )
-    return (
-        staged.withColumn("header", header)
-        .withColumn("rows", rows)
-        .withColumn("reason", reason)
-        .drop("parsed")
-    )
+    return staged.withColumn("reason", reason).drop("_pre")
 
 
 def file_admission(parsed: DataFrame, keep: tuple[str, ...] = ("path",)) -> DataFrame:
@@ -148,16 +149,17 @@ def header_contract(files: DataFrame) -> DataFrame:
 
     Covers files whose content is valid UTF-8 and has a first record, whatever their size.
     """
-    text = F.col("content").cast("string")
-    body = F.when(text.startswith(_BOM), F.substring(text, 2, 1 << 30)).otherwise(text)
+    staged = files.withColumn("_body", _body(F.col("content")))
+    body = F.col("_body")
     first = F.regexp_extract(F.concat(body, F.lit("\n")), _RECORD, 1)
     header = _split_fields(F.regexp_replace(first, r"\r\z", ""))
     required = F.array(*[F.lit(c) for c in INPUT_COLUMNS])
-    usable = files.where(F.is_valid_utf8(text) & (body != ""))
-    return usable.select(
+    usable = staged.where(F.is_valid_utf8(body) & (body != ""))
+    named = usable.select("path", header.alias("header"))
+    return named.select(
         "path",
-        F.array_sort(F.array_except(required, header)).alias("missing_columns"),
-        F.array_sort(F.array_except(header, required)).alias("extra_columns"),
+        F.array_sort(F.array_except(required, "header")).alias("missing_columns"),
+        F.array_sort(F.array_except("header", required)).alias("extra_columns"),
     )
 
 
@@ -167,10 +169,8 @@ def csv_records(parsed: DataFrame) -> DataFrame:
     record_no is 2 for the first data record and rises by one per record, however many
     lines it spans. Empty cells and cells missing from a short record are ''.
     """
-    accepted = parsed.where(F.col("reason").isNull())
-    exploded = accepted.select(
-        "path", "header", F.posexplode("rows").alias("pos", "fields")
-    )
+    accepted_rows = F.when(F.col("reason").isNull(), F.col("rows"))
+    exploded = parsed.select("path", "header", F.posexplode(accepted_rows).alias("pos", "fields"))
     cols = []
     for c in INPUT_COLUMNS:
         at = F.array_position(F.col("header"), c).cast("int")

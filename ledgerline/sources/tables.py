@@ -19,7 +19,8 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _LOG_SCHEMA = T.StructType(
@@ -74,12 +75,22 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seeds = dict(seeds or {})
+        self._logs: dict[str, list[Commit]] = {}
 
     def _log_dir(self, name: str) -> str:
         return f"{self.root}/{name}/_log"
 
     def commits(self, name: str) -> list[Commit]:
-        """Committed writes of ``name`` in order (a handful of rows per run)."""
+        """Committed writes of ``name`` in order (a handful of rows per run).
+
+        The log is read once per table and then kept up to date by this object's own
+        writes, which is valid under the single-writer rule.
+        """
+        if name not in self._logs:
+            self._logs[name] = self._read_log(name)
+        return list(self._logs[name])
+
+    def _read_log(self, name: str) -> list[Commit]:
         try:
             rows = self.spark.read.schema(_LOG_SCHEMA).json(self._log_dir(name)).collect()
         except AnalysisException:
@@ -129,14 +140,18 @@ class Warehouse:
     def _write(self, name: str, df: DataFrame, mode: str, tag: str | None) -> int:
         seq = max((c.seq for c in self.commits(name)), default=0) + 1
         folder = f"{self.root}/{name}/{mode}-{seq:06d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(folder)
-        rows = self.spark.read.schema(df.schema).parquet(folder).count()
+        written = Observation(f"rows_{seq}")
+        df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
+            folder
+        )
+        rows = int(written.get["rows"])
         entry = [
             (seq, folder, mode, rows, tag, df.schema.json(), dt.datetime.now(dt.timezone.utc))
         ]
         self.spark.createDataFrame(entry, _LOG_SCHEMA).coalesce(1).write.mode("append").json(
             self._log_dir(name)
         )
+        self._logs[name] = self.commits(name) + [Commit(seq, folder, mode, rows, tag, df.schema.json())]
         return rows
 
     def overwrite(self, name: str, df: DataFrame, tag: str | None = None) -> int:
