@@ -31,7 +31,7 @@ from ledgerline.schemas import MAX_FILE_BYTES
 from ledgerline.sources import dropfolder as DF
 from ledgerline.sources.snapshot import budget_overwrite as _budget_overwrite
 from ledgerline.sources.snapshot import sheet_rows
-from ledgerline.sources.tables import Warehouse, read_table, shared_folder
+from ledgerline.sources.tables import Warehouse, read_table, shared_folder, spread
 
 UTC = dt.timezone.utc
 
@@ -51,8 +51,15 @@ class RunParameters:
 RUN = RunParameters()
 
 
-def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_table(spark, tables_dir, name)
+# Tables that grow with the ledger; they are spread over all cores when they scan narrowly.
+_LARGE = {"raw_txn", "sheet_txn"}
+
+
+def _read(spark: SparkSession, tables_dir: str, name: str, keep_scan_order: bool = False) -> DataFrame:
+    df = read_table(spark, tables_dir, name)
+    if name in _LARGE and not keep_scan_order:
+        return spread(df)
+    return df
 
 
 def _curated(spark, tables_dir) -> DataFrame:
@@ -105,7 +112,7 @@ def latest_per_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def superseded_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows that lose the dedupe."""
-    return D.superseded_versions(_read(spark, tables_dir, "raw_txn"))
+    return D.superseded_versions(_read(spark, tables_dir, "raw_txn", keep_scan_order=True))
 
 
 def duplicate_id_report(spark: SparkSession, tables_dir: str) -> DataFrame:
