@@ -150,3 +150,35 @@ def budget_chart_rows(
         F.col("budget_eur").alias("Budget"),
     )
     return rows.unpivot(["category", "status"], ["Actual", "Budget"], "metric", "eur")
+
+
+# Display names of the subscription listing, in display order.
+SUBSCRIPTION_COLUMNS = {
+    "merchant": "Merchant",
+    "estimated_monthly_cost_eur": "Monthly Cost (EUR)",
+    "occurrence_count": "Months Seen",
+    "first_seen": "First Seen",
+    "last_seen": "Last Seen",
+}
+
+
+def subscription_listing(subscriptions: DataFrame) -> DataFrame:
+    """Subscriptions for display: five renamed columns, most expensive first.
+
+    Ties in cost are ordered by merchant, so the listing is stable.
+    """
+    ordered = subscriptions.orderBy(F.col("estimated_monthly_cost_eur").desc(), "merchant")
+    return ordered.select(*[F.col(c).alias(label) for c, label in SUBSCRIPTION_COLUMNS.items()])
+
+
+# The key each report is read in, oldest first.
+REPORT_ORDER = {
+    "fct_monthly_burn": ["year_month", "category", "type"],
+    "fct_income_vs_expense": ["year_month"],
+    "fct_budget_variance": ["year_month", "category"],
+}
+
+
+def chronological(report: DataFrame, table_name: str) -> DataFrame:
+    """A report sorted by its month key for reading; tables are stored unsorted."""
+    return report.orderBy(*REPORT_ORDER[table_name])

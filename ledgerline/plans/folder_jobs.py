@@ -63,7 +63,17 @@ def _read(spark: SparkSession, tables_dir: str, name: str, keep_scan_order: bool
 
 
 def _curated(spark, tables_dir) -> DataFrame:
-    return C.curate_transactions(_read(spark, tables_dir, "raw_txn"), _read(spark, tables_dir, "fx_rates"))
+    """The curated table, written once to scratch storage and read back.
+
+    Reports use the curated rows several times in one plan (medians, bands, checks);
+    reading a written table avoids running the dedupe and typing once per use.
+    """
+    wh = _warehouse(spark, "stg_transactions")
+    wh.overwrite(
+        "stg_transactions",
+        C.curate_transactions(_read(spark, tables_dir, "raw_txn"), _read(spark, tables_dir, "fx_rates")),
+    )
+    return wh.read("stg_transactions")
 
 
 def _budgets(spark, tables_dir) -> DataFrame:
@@ -132,7 +142,7 @@ def fx_convert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def curate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write and return the curated transaction table."""
-    return _write_and_read(spark, "stg_transactions", _curated(spark, tables_dir))
+    return _curated(spark, tables_dir)
 
 
 def curate_budgets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,6 +243,11 @@ def over_budget_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.over_budget_categories(_variance(spark, tables_dir), RUN.as_of)
 
 
+def subscription_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscriptions with display names, most expensive first."""
+    return W.subscription_listing(R.subscription_tracker(_curated(spark, tables_dir)))
+
+
 def budget_chart_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actual and budget bars of the default month."""
     return W.budget_chart_rows(_variance(spark, tables_dir), RUN.as_of)

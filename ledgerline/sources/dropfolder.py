@@ -179,3 +179,20 @@ def csv_records(parsed: DataFrame) -> DataFrame:
     return exploded.select(
         "path", (F.col("pos") + 2).cast("bigint").alias("record_no"), *cols
     )
+
+
+def read_listing(spark, folder: str) -> DataFrame:
+    """List a real drop folder as (path, modification_time, length, content).
+
+    Uses Spark's ``binaryFile`` source, which reads the top level of the folder only; the
+    folder rules (``.csv`` in any case, no template) are applied by ``folder_files``. Paths
+    come back as URIs (for example ``file:/...``), so pass the folder in the same form to
+    the functions above.
+    """
+    listing = spark.read.format("binaryFile").load(folder)
+    return listing.select(
+        "path",
+        F.col("modificationTime").alias("modification_time"),
+        "length",
+        "content",
+    )

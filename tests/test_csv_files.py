@@ -115,3 +115,22 @@ def test_pending_files_identity(spark):
         "path string, length long, modification_time timestamp, loaded_at timestamp",
     )
     assert [r.path for r in DF.pending_files(files, manifest, FOLDER).collect()] == [FOLDER + "a.csv"]
+
+
+def test_real_folder_listing(spark, tmp_path):
+    (tmp_path / "archive").mkdir()
+    files = {
+        "a.csv": f"{HEADER}\n{ROW}\n",
+        "B.CSV": f"{HEADER}\n{ROW}\n",
+        "template.csv": f"{HEADER}\n{ROW}\n",
+        "notes.txt": "x",
+        "archive/old.csv": f"{HEADER}\n{ROW}\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    listing = DF.read_listing(spark, str(tmp_path))
+    folder = "file:" + str(tmp_path) + "/"
+    names = sorted(r.path[len(folder):] for r in DF.drop_folder_listing(listing, folder).collect())
+    assert names == ["B.CSV", "a.csv"]
+    records = DF.csv_records(DF.parse_files(DF.folder_files(listing, folder))).collect()
+    assert len(records) == 2 and {r.transaction_id for r in records} == {"t1"}
