@@ -121,3 +121,19 @@ def budget_variance(burn: DataFrame, budgets: DataFrame) -> DataFrame:
         F.round(pct, 2).try_cast("decimal(8,2)").alias("variance_pct"),
         (F.col("actual_eur") > F.col("budget_eur")).alias("over_budget"),
     )
+
+
+def category_share(burn: DataFrame) -> DataFrame:
+    """Each category's share of the month's expense, in percent rounded half up to 2 places.
+
+    One row per expense row of the burn report; month_total_eur is the sum of that month's
+    expense totals. The share is NULL when the month totals to zero or it does not fit.
+    """
+    expenses = burn.where(F.col("type") == "expense").select("year_month", "category", "total_eur")
+    month = Window.partitionBy("year_month")
+    total = F.sum("total_eur").over(month).cast(MONEY)
+    with_total = expenses.withColumn("month_total_eur", total)
+    share = F.try_divide(F.col("total_eur") * 100, F.col("month_total_eur"))
+    return with_total.withColumn(
+        "share_pct", F.round(share, 2).try_cast("decimal(9,2)")
+    )

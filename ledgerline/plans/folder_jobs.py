@@ -243,6 +243,18 @@ def over_budget_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.over_budget_categories(_variance(spark, tables_dir), RUN.as_of)
 
 
+def category_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's share of the month's expense."""
+    return G.category_share(_burn(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load: rows, rows over 30 days late, and the largest delay."""
+    from ledgerline.operators.audit import late_arrivals as audit
+
+    return audit(_read(spark, tables_dir, "raw_txn"))
+
+
 def subscription_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subscriptions with display names, most expensive first."""
     return W.subscription_listing(R.subscription_tracker(_curated(spark, tables_dir)))
