@@ -93,7 +93,7 @@ def _cash_flow(spark, tables_dir) -> DataFrame:
 
 
 def _warehouse(spark, name: str, seeds: dict[str, str] | None = None) -> Warehouse:
-    return Warehouse(spark, shared_folder(spark, name), seeds)
+    return Warehouse(spark, shared_folder(spark, name), seeds, fresh=True)
 
 
 def _write_and_read(spark, name: str, df: DataFrame) -> DataFrame:

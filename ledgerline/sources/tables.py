@@ -83,13 +83,21 @@ class Warehouse:
     """Named tables under ``root``, each optionally seeded by an existing Parquet path.
 
     ``seeds`` maps a table name to a Parquet path holding its content before the first
-    overwrite, so a job can append to an existing raw table without copying it.
+    overwrite, so a job can append to an existing raw table without copying it. ``fresh``
+    says the root is a new, empty folder, so no commit log needs to be read.
     """
 
-    def __init__(self, spark: SparkSession, root: str, seeds: dict[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        seeds: dict[str, str] | None = None,
+        fresh: bool = False,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.seeds = dict(seeds or {})
+        self.fresh = fresh
         self._logs: dict[str, list[Commit]] = {}
 
     def _log_dir(self, name: str) -> str:
@@ -102,7 +110,7 @@ class Warehouse:
         writes, which is valid under the single-writer rule.
         """
         if name not in self._logs:
-            self._logs[name] = self._read_log(name)
+            self._logs[name] = [] if self.fresh else self._read_log(name)
         return list(self._logs[name])
 
     def _read_log(self, name: str) -> list[Commit]:
