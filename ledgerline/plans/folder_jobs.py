@@ -30,7 +30,6 @@ from ledgerline.plans import refresh as RF
 from ledgerline.schemas import MAX_FILE_BYTES
 from ledgerline.sources import dropfolder as DF
 from ledgerline.sources.snapshot import budget_overwrite as _budget_overwrite
-from ledgerline.sources.snapshot import sheet_rows
 from ledgerline.sources.tables import Warehouse, read_table, shared_folder, spread
 
 UTC = dt.timezone.utc

@@ -3,13 +3,12 @@
 Each table is written through the ``Warehouse``, so every write is all-or-nothing and can
 be repeated. Silver is written and read back before the checks, so the checks and the
 reports share one materialised copy instead of recomputing the dedupe. The gate decision
-uses only the check counts, which are the only values brought to the driver.
+uses only the check counts, which are the only values brought to the Spark driver.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from ledgerline.operators.curate import curate_budgets, curate_transactions
 from ledgerline.operators.quality import gate_passes, silver_checks

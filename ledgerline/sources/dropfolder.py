@@ -3,7 +3,7 @@
 The folder arrives as a binary file listing, one row per file with its whole content
 (``spark.read.format("binaryFile")`` gives exactly this). Each file is parsed inside the JVM
 with regular expressions and higher-order array functions on its own row, so the work is
-spread over files and no file passes through Python or the driver. Files above the size
+spread over files and no file passes through Python or the Spark driver. Files above the size
 limit are rejected before they are parsed, which bounds the memory one row can need.
 
 CSV rules: comma separator; a field in double quotes may hold commas, line breaks and
