@@ -122,3 +122,32 @@ def test_ytd_without_rows_gives_no_row(spark):
         [], "year_month string, total_income_eur decimal(18,2), total_expense_eur decimal(18,2), net_eur decimal(18,2), rolling_3m_avg_net_eur decimal(18,2)"
     )
     assert views.ytd_summary(empty, dt.date(2026, 5, 10)).count() == 0
+
+
+def test_gate_writes_gold_then_keeps_it_when_a_check_fails(spark):
+    import tempfile
+
+    from ledgerline.plans.refresh import gated_refresh
+    from ledgerline.sources.tables import Warehouse
+
+    fx = rates(spark, [("EUR", "1"), ("USD", "0.926"), ("INR", "0.011")])
+    rows = [
+        (t, d, m, a, c, ty, cat, "", "", "google_sheets" if load == 1 else "csv_upload", LOAD1 if load == 1 else LOAD2)
+        for t, d, m, a, c, ty, cat, load in LEDGER
+    ]
+    raw = raw_rows(spark, rows)
+    raw_b = budgets(spark, [("Groceries", "100"), ("Subscriptions", "10"), ("Housing", "800")])
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="ledger-gate-"), fresh=True)
+    status, _ = gated_refresh(wh, raw, fx, raw_b)
+    first = {r.table_name: (r.written, r.row_count) for r in status.collect()}
+    assert first["fct_monthly_burn"] == (True, 10)
+    assert first["dim_subscription_tracker"] == (True, 1)
+    # a currency without a rate fails the amount_eur checks; gold keeps its content
+    bad = raw.unionByName(raw_rows(spark, [("t99", "2026-03-01", "Shop", "5.00", "GBP", "expense", "Food", "", "", "csv_upload", LOAD2)]))
+    status, checks = gated_refresh(wh, bad, fx, raw_b)
+    second = {r.table_name: (r.written, r.row_count) for r in status.collect()}
+    assert second["stg_transactions"] == (True, 13)
+    assert second["fct_monthly_burn"] == (False, None)
+    assert wh.read("fct_monthly_burn").count() == 10
+    failing = {(r.column_name, r.check_kind) for r in checks.collect() if r.failures}
+    assert ("currency", "accepted_values") in failing and ("amount_eur", "not_null") in failing
