@@ -15,7 +15,7 @@ returns no more links than are needed to connect them.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from fractions import Fraction
 
 import numpy as np
@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.shards import BLOCKS, block_batch, named_blocks, pack_sorted, read_named_blocks, shard_count, unpack_sorted
-from ledgerline.llm.storage import stored
-from ledgerline.llm.wordhash import Texts, mix, text_slices, window_hashes, word_hashes
+from ledgerline.llm.storage import open_array, save_array, stored
+from ledgerline.llm.wordhash import NO_ID, Texts, mix, text_slices, window_hashes, word_hashes
+from ledgerline.sources.tables import shared_folder
 
 #: Size bands end at powers of this.
 _BAND = 1.4
@@ -136,54 +137,48 @@ def _candidates(docs: DataFrame, width: int, similarity: Fraction) -> DataFrame:
             yield named_blocks(held, shards)
 
     def gather(group: pa.Table) -> pa.Table:
-        """Keep what is shared: ``keys`` are the sets' names, ``values`` the sizes of the groups."""
+        """Keep the names under shared signatures, and send each group of them to its least name."""
         keys, names = read_named_blocks(group)
         order = np.lexsort((names, keys))
-        keys, names = keys[order], names[order]
-        fresh = np.concatenate([[True], (keys[1:] != keys[:-1]) | (names[1:] != names[:-1])])
-        keys, names = keys[fresh], names[fresh]
-        start = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        sizes = np.diff(np.concatenate([start, [len(keys)]]))
-        # Signatures shared by just the same sets count once.
-        content = np.add.reduceat(mix(names.view(np.uint64)), start)
-        _, first = np.unique(np.where(sizes > 1, content, 0), return_index=True)
-        chosen = np.zeros(len(start), bool)
-        chosen[first] = True
-        chosen &= sizes > 1
-        members = names[np.repeat(chosen, sizes)]
-        return pa.Table.from_batches([block_batch([(group["shard"][0].as_py(), members.tobytes(), sizes[chosen].tobytes())])])
-
-    shared = stored(docs.mapInArrow(sign, BLOCKS).groupBy("shard").applyInArrow(gather, BLOCKS), "shared-signatures")
-
-    def company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard, keys, values in zip(*(c.to_pylist() for c in batch.columns)):
-                names, sizes = np.frombuffer(keys, np.int64), np.frombuffer(values, np.int64)
-                found, where = np.unique(names, return_inverse=True)
-                others = np.bincount(where, np.repeat(sizes - 1, sizes), len(found)).astype(np.int64)
-                yield pa.record_batch([np.full(len(found), shard, np.int32), found, others], ["shard", "name", "others"])
-
-    local = shared.mapInArrow(company, "shard int, name long, others long")
-    total = local.groupBy("name").agg(F.sum("others").alias("others"))
-    known = local.select("shard", "name").join(total, "name")
-
-    def choose(group: pa.Table, known: pa.Table) -> pa.Table:
-        names = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(x, np.int64) for x in group["keys"].to_pylist())])
-        sizes = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(x, np.int64) for x in group["values"].to_pylist())])
-        if not len(names):
-            return pa.table({"hub": pa.array([], pa.int64()), "name": pa.array([], pa.int64())})
-        ids, others = known["name"].to_numpy(), known["others"].to_numpy()
-        order = np.argsort(ids)
-        others = others[order][np.searchsorted(ids[order], names)]
-        start = np.cumsum(sizes) - sizes
-        order = np.lexsort((names, -others, np.repeat(np.arange(len(sizes)), sizes)))
-        pairs = np.unique(np.stack([np.repeat(names[order][start], sizes), names], axis=1), axis=0)
+        return _groups(names[order], keys[order], shards)
+
+    def choose(group: pa.Table) -> pa.Table:
+        names, sizes = (np.concatenate([np.frombuffer(x, np.int64) for x in group[c].to_pylist()]) for c in ("keys", "values"))
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        found, where = np.unique(names, return_inverse=True)
+        company = np.bincount(where, np.repeat(sizes - 1, sizes), len(found))
+        order = np.lexsort((names, -company[where], row))
+        hubs = np.repeat(names[order][np.cumsum(sizes) - sizes], sizes)
+        pairs = np.unique(np.stack([hubs, names], axis=1), axis=0)
         return pa.table({"hub": pairs[:, 0], "name": pairs[:, 1]})
 
-    hubs = shared.groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(choose, "hub long, name long")
+    shared = docs.mapInArrow(sign, BLOCKS).groupBy("shard").applyInArrow(gather, BLOCKS)
+    hubs = shared.groupBy("shard").applyInArrow(choose, "hub long, name long")
     return stored(hubs.distinct(), "similar-candidates")
 
 
+def _groups(names: np.ndarray, keys: np.ndarray, shards: int) -> pa.Table:
+    """Groups of two or more different names with the same key, as blocks of names and sizes.
+
+    Groups of the same names count once. A block holds the groups whose least name belongs to
+    its shard, which brings the groups of similar sets together.
+    """
+    fresh = np.concatenate([[True], (keys[1:] != keys[:-1]) | (names[1:] != names[:-1])])
+    keys, names = keys[fresh], names[fresh]
+    start = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    sizes = np.diff(np.concatenate([start, [len(keys)]]))
+    content = np.add.reduceat(mix(names.view(np.uint64)), start)
+    _, first = np.unique(np.where(sizes > 1, content, 0), return_index=True)
+    first = first[sizes[first] > 1]
+    home = names[start[first]] % shards
+    rows = []
+    for shard in np.unique(home).tolist():
+        chosen = np.zeros(len(start), bool)
+        chosen[first[home == shard]] = True
+        rows.append((shard, names[np.repeat(chosen, sizes)].tobytes(), sizes[chosen].tobytes()))
+    return pa.Table.from_batches([block_batch(rows)])
+
+
 #: Sets compared with each other in one step; larger gatherings are cut into blocks.
 _COMPARED = 4096
 
@@ -218,6 +213,53 @@ def link_sets(items: list[np.ndarray], similarity: Fraction) -> list[tuple[int,
     return links
 
 
+@dataclass
+class Meetings:
+    """Where each set is to be compared, as arrays that workers map into memory.
+
+    Documents look their own set up here, so no text is shuffled to find the few that are needed.
+    """
+
+    folder: str
+    shards: int
+    filled: set[int]
+    _open: dict[int, list[np.ndarray]] = field(default_factory=dict)
+
+    @staticmethod
+    def save(wanted: DataFrame, shards: int) -> Meetings:
+        """Store rows of (name, doc_id of the document that sends the set, meetings)."""
+        folder = shared_folder(wanted.sparkSession, "meetings")
+
+        def save(group: pa.Table) -> pa.Table:
+            group = group.sort_by("name")
+            name, lists = group["name"].to_numpy(), group["meetings"].combine_chunks()
+            shard = int(name[0] % shards)
+            ends = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+            owner = group["doc_id"].fill_null(NO_ID).to_numpy()
+            for part, array in zip(_MEETING_PARTS, (name, owner, ends, lists.flatten().to_numpy())):
+                save_array(folder, f"{part}-{shard}", array)
+            return pa.table({"shard": [shard]})
+
+        rows = wanted.groupBy(F.pmod("name", F.lit(shards)).alias("shard")).applyInArrow(save, "shard long").collect()
+        return Meetings(folder, shards, {row["shard"] for row in rows})
+
+    def of(self, names: np.ndarray, ids: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """(row, name, meetings) of the documents that are to send their set."""
+        home = names % self.shards
+        for shard in sorted(self.filled.intersection(home.tolist())):
+            if shard not in self._open:
+                self._open[shard] = [open_array(self.folder, f"{part}-{shard}") for part in _MEETING_PARTS]
+            known, owner, ends, meetings = self._open[shard]
+            rows = np.flatnonzero(home == shard)
+            at = np.minimum(np.searchsorted(known, names[rows]), len(known) - 1)
+            hit = (known[at] == names[rows]) & (owner[at] == ids[rows])
+            for row, k in zip(rows[hit].tolist(), at[hit].tolist()):
+                yield row, int(names[row]), meetings[ends[k] : ends[k + 1]]
+
+
+_MEETING_PARTS = ("names", "owners", "ends", "meetings")
+
+
 def _links(docs: DataFrame, measured: DataFrame, candidates: DataFrame, width: int, similarity: Fraction) -> DataFrame:
     """Pairs (a, b) of names of sets that are similar, enough of them to connect all such sets."""
     size = candidates.groupBy("hub").agg(F.ceil(F.count("*") / _COMPARED).cast("int").alias("blocks"))
@@ -229,36 +271,34 @@ def _links(docs: DataFrame, measured: DataFrame, candidates: DataFrame, width: i
     )
     holders = measured.groupBy("name").agg(F.min("doc_id").alias("doc_id"))
     wanted = placed.groupBy("name").agg(F.collect_set("meeting").alias("meetings")).join(holders, "name")
-    texts = docs.join(wanted.select("doc_id", "name", "meetings"), "doc_id").select("doc_id", "text", "name", "meetings")
+    meetings = Meetings.save(wanted, shard_count(docs))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row = 0
             for part in text_slices(batch):
                 sets = shingle_sets(part, width)
-                rows = batch.slice(row, len(part.ids))
-                row += len(part.ids)
-                # 40 bits tell the shingles of two documents apart.
-                packed = [
-                    pack_sorted(np.unique(sets.items[a:b] >> np.uint64(24))) for a, b in zip(sets.starts[:-1], sets.starts[1:])
-                ]
-                same = sets.names().view(np.int64) == rows.column("name").to_numpy()
-                yield pa.record_batch([rows.column("name"), rows.column("meetings"), pa.array(packed, pa.binary())], ["name", "meetings", "items"]).filter(pa.array(same))
+                names, items, where = [], [], []
+                for row, name, own in meetings.of(sets.names().view(np.int64), part.ids):
+                    # 40 bits tell the shingles of two documents apart.
+                    packed = pack_sorted(np.unique(sets.items[sets.starts[row] : sets.starts[row + 1]] >> np.uint64(24)))
+                    names += [name] * len(own)
+                    items += [packed] * len(own)
+                    where += own.tolist()
+                kinds = (pa.int64(), pa.binary(), pa.int64())
+                yield pa.record_batch([pa.array(c, t) for c, t in zip((names, items, where), kinds)], ["name", "items", "meeting"])
 
     tasks = shard_count(docs) * 4
-    sent = (
-        texts.mapInArrow(send, "name long, meetings array<long>, items binary")
-        .select("name", "items", F.explode("meetings").alias("meeting"))
-        .withColumn("task", F.pmod("meeting", F.lit(tasks)))
-    )
+    sent = docs.mapInArrow(send, "name long, items binary, meeting long").withColumn("task", F.pmod("meeting", F.lit(tasks)))
 
     def compare(group: pa.Table) -> pa.Table:
+        # Rows that repeat a doc_id send their set again; once is enough.
+        group = group.group_by(["meeting", "name"], use_threads=False).aggregate([("items", "min")])
         group = group.sort_by([("meeting", "ascending"), ("name", "ascending")])
         meeting, names = group["meeting"].to_numpy(), group["name"].to_numpy()
         bounds = np.flatnonzero(np.concatenate([[True], meeting[1:] != meeting[:-1], [True]]))
         pairs = []
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-            items = [unpack_sorted(x) for x in group["items"].slice(a, b - a).to_pylist()]
+            items = [unpack_sorted(x) for x in group["items_min"].slice(a, b - a).to_pylist()]
             pairs += [(int(names[a + i]), int(names[a + j])) for i, j in link_sets(items, similarity)]
         left, right = zip(*pairs) if pairs else [[]] * 2
         return pa.table({"a": pa.array(left, pa.int64()), "b": pa.array(right, pa.int64())})

@@ -21,11 +21,11 @@ from ledgerline.llm.shards import (
     BLOCKS, block_batch, named_blocks, pack, pack_sorted, read_named_blocks, shard_count, unpack, unpack_sorted,
 )
 from ledgerline.llm.storage import stored
-from ledgerline.llm.wordhash import mix, text_slices, window_hashes, word_hashes
+from ledgerline.llm.wordhash import NO_ID, mix, text_slices, window_hashes, word_hashes
 
 #: Windows sorted at a time.
 _SORTED = 2_000_000
-_NO_ID = -(1 << 63)
+
 
 
 def _block_of(ids: np.ndarray, count: int) -> np.ndarray:
@@ -158,7 +158,7 @@ def remove_repeated_text(docs: DataFrame, width: int = 13) -> DataFrame:
 
     @F.arrow_udf("int")
     def block(ids: pa.Array) -> pa.Array:
-        ids = ids.fill_null(_NO_ID).to_numpy(zero_copy_only=False).astype(np.int64)
+        ids = ids.fill_null(NO_ID).to_numpy(zero_copy_only=False).astype(np.int64)
         return pa.array(_block_of(ids, shards).astype(np.int32))
 
     dealt = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("shard", block("doc_id"))

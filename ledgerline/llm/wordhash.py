@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+#: Stands for a NULL id.
+NO_ID = -(1 << 63)
 _BLOCK = 1 << 20
 #: Bytes that separate words.
 _SPACE = np.zeros(256, bool)
@@ -80,7 +82,7 @@ def text_slices(batch: pa.RecordBatch, most: int = 4 << 20) -> Iterator[Texts]:
     """
     if not batch.num_rows:
         return
-    ids = pc.fill_null(batch.column(0), -(1 << 63)).to_numpy(zero_copy_only=False)
+    ids = pc.fill_null(batch.column(0), NO_ID).to_numpy(zero_copy_only=False)
     data, offsets = text_buffer(batch.column(1))
     row = 0
     while row < len(ids):
