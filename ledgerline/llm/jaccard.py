@@ -183,29 +183,59 @@ def _groups(names: np.ndarray, keys: np.ndarray, shards: int) -> pa.Table:
 _COMPARED = 4096
 
 
+def outline(items: np.ndarray) -> np.ndarray:
+    """A bit per cell: whether an odd number of elements falls into it. About six cells an element.
+
+    Where two outlines differ, an element differs, so they never differ more than the sets.
+    """
+    cells = 64 << int(len(items) // 16).bit_length()
+    odd = np.bincount((mix(items) % np.uint64(cells)).astype(np.int64), minlength=cells).astype(np.uint8) & 1
+    return np.packbits(odd, bitorder="little").view(np.uint64)
+
+
+def _shortened(outlines: np.ndarray, words: int) -> np.ndarray:
+    while outlines.shape[-1] > words:
+        half = outlines.shape[-1] // 2
+        outlines = outlines[..., :half] ^ outlines[..., half:]
+    return outlines
+
+
+def possible_clusters(sizes: np.ndarray, outlines: list[np.ndarray], similarity: Fraction) -> np.ndarray:
+    """A label per set; sets that may be similar by their outlines are connected by equal labels."""
+    order = np.argsort(sizes, kind="stable")
+    sizes, part = sizes[order], np.arange(len(sizes))
+    words = np.array([len(outlines[k]) for k in order])
+    a, b = similarity.numerator, similarity.denominator
+    for length in np.unique(words).tolist():
+        first = int(np.searchsorted(words, length))
+        table = np.stack([_shortened(outlines[k], length) for k in order[first:]])
+        for i in range(first, int(np.searchsorted(words, length, "right"))):
+            # Sets ascend by size, so those too large to be similar come last.
+            end = int(np.searchsorted(sizes, sizes[i] * b // a, "right"))
+            later = np.flatnonzero(part[i + 1 : end] != part[i]) + i + 1
+            differ = np.bitwise_count(table[later - first] ^ table[i - first]).sum(1, dtype=np.int64)
+            near = later[differ * (a + b) <= (b - a) * (sizes[i] + sizes[later])]
+            part[np.isin(part, part[near])] = part[i]
+    labels = np.empty_like(part)
+    labels[order] = part
+    return labels
+
+
 def link_sets(items: list[np.ndarray], similarity: Fraction) -> list[tuple[int, int]]:
     """Links that connect what all pairs of at least this similarity would connect.
 
-    ``items`` are sorted arrays without repeats. The parity of the number of elements in each
-    of many cells gives a bound on how many elements differ, which spares most comparisons.
+    ``items`` are sorted arrays without repeats.
     """
     sizes = np.array([len(x) for x in items])
-    cells = 1 << int(max(8 * sizes.max(), 64)).bit_length()
-    bits = np.zeros((len(items), cells // 64), np.uint64)
-    for row, x in enumerate(items):
-        odd = np.bincount((mix(x) % np.uint64(cells)).astype(np.int64), minlength=cells).astype(np.uint8) & 1
-        bits[row] = np.packbits(odd).view(np.uint64)
-    part = np.arange(len(items))
-    links = []
+    words = len(outline(items[int(np.argmin(sizes))]))
+    outlines = np.stack([_shortened(outline(x), words) for x in items])
+    part, links = np.arange(len(items)), []
     a, b = similarity.numerator, similarity.denominator
     for i in range(len(items) - 1):
-        later = np.flatnonzero((part[i + 1 :] != part[i]) & (b * np.minimum(sizes[i], sizes[i + 1 :]) >= a * np.maximum(sizes[i], sizes[i + 1 :]))) + i + 1
-        for at in range(0, len(later), 512):
-            some = later[at : at + 512]
-            differ = np.bitwise_count(bits[some] ^ bits[i]).sum(1, dtype=np.int64)
-            for j in some[differ * (a + b) <= (b - a) * (sizes[i] + sizes[some])].tolist():
-                if part[i] == part[j]:
-                    continue
+        differ = np.bitwise_count(outlines[i + 1 :] ^ outlines[i]).sum(1, dtype=np.int64)
+        near = (part[i + 1 :] != part[i]) & (differ * (a + b) <= (b - a) * (sizes[i] + sizes[i + 1 :]))
+        for j in (np.flatnonzero(near) + i + 1).tolist():
+            if part[i] != part[j]:
                 both = len(np.intersect1d(items[i], items[j], assume_unique=True))
                 if b * both >= a * (sizes[i] + sizes[j] - both):
                     links.append((i, j))
@@ -260,50 +290,83 @@ class Meetings:
 _MEETING_PARTS = ("names", "owners", "ends", "meetings")
 
 
-def _links(docs: DataFrame, measured: DataFrame, candidates: DataFrame, width: int, similarity: Fraction) -> DataFrame:
-    """Pairs (a, b) of names of sets that are similar, enough of them to connect all such sets."""
-    size = candidates.groupBy("hub").agg(F.ceil(F.count("*") / _COMPARED).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("name"), F.col("blocks"))
-    placed = (
-        candidates.join(size, "hub")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("name", F.xxhash64("hub", F.least(own, "other"), F.greatest(own, "other")).alias("meeting"))
-    )
-    holders = measured.groupBy("name").agg(F.min("doc_id").alias("doc_id"))
+def _meet(docs: DataFrame, holders: DataFrame, placed: DataFrame, width: int, describe, compare) -> DataFrame:
+    """Bring sets together and compare them: (a, b) rows of what ``compare`` finds.
+
+    ``placed`` has (name, meeting) rows. ``describe`` turns a set into bytes. ``compare`` gets
+    the names and descriptions of the sets of one meeting and gives pairs of numbers.
+    """
     wanted = placed.groupBy("name").agg(F.collect_set("meeting").alias("meetings")).join(holders, "name")
-    meetings = Meetings.save(wanted, shard_count(docs))
+    shards = shard_count(docs)
+    meetings = Meetings.save(wanted, shards)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 sets = shingle_sets(part, width)
-                names, items, where = [], [], []
+                rows = []
                 for row, name, own in meetings.of(sets.names().view(np.int64), part.ids):
-                    # 40 bits tell the shingles of two documents apart.
-                    packed = pack_sorted(np.unique(sets.items[sets.starts[row] : sets.starts[row + 1]] >> np.uint64(24)))
-                    names += [name] * len(own)
-                    items += [packed] * len(own)
-                    where += own.tolist()
+                    content = describe(sets.items[sets.starts[row] : sets.starts[row + 1]])
+                    rows += [(name, content, meeting) for meeting in own.tolist()]
                 kinds = (pa.int64(), pa.binary(), pa.int64())
-                yield pa.record_batch([pa.array(c, t) for c, t in zip((names, items, where), kinds)], ["name", "items", "meeting"])
-
-    tasks = shard_count(docs) * 4
-    sent = docs.mapInArrow(send, "name long, items binary, meeting long").withColumn("task", F.pmod("meeting", F.lit(tasks)))
+                columns = zip(*rows) if rows else [[]] * 3
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds)], ["name", "content", "meeting"])
 
-    def compare(group: pa.Table) -> pa.Table:
+    def gather(group: pa.Table) -> pa.Table:
         # Rows that repeat a doc_id send their set again; once is enough.
-        group = group.group_by(["meeting", "name"], use_threads=False).aggregate([("items", "min")])
+        group = group.group_by(["meeting", "name"], use_threads=False).aggregate([("content", "min")])
         group = group.sort_by([("meeting", "ascending"), ("name", "ascending")])
         meeting, names = group["meeting"].to_numpy(), group["name"].to_numpy()
         bounds = np.flatnonzero(np.concatenate([[True], meeting[1:] != meeting[:-1], [True]]))
         pairs = []
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-            items = [unpack_sorted(x) for x in group["items_min"].slice(a, b - a).to_pylist()]
-            pairs += [(int(names[a + i]), int(names[a + j])) for i, j in link_sets(items, similarity)]
+            pairs += compare(names[a:b], group["content_min"].slice(a, b - a).to_pylist())
         left, right = zip(*pairs) if pairs else [[]] * 2
         return pa.table({"a": pa.array(left, pa.int64()), "b": pa.array(right, pa.int64())})
 
-    return sent.groupBy("task").applyInArrow(compare, "a long, b long")
+    sent = docs.mapInArrow(send, "name long, content binary, meeting long")
+    return sent.groupBy(F.pmod("meeting", F.lit(shards * 4))).applyInArrow(gather, "a long, b long")
+
+
+def _links(docs: DataFrame, measured: DataFrame, candidates: DataFrame, width: int, similarity: Fraction) -> DataFrame:
+    """Pairs (a, b) of names of sets that are similar, enough of them to connect all such sets.
+
+    Candidates first meet by their outlines, which are small and rule most of them out. Only
+    sets that may still be similar meet in full.
+    """
+    holders = measured.groupBy("name").agg(F.min("doc_id").alias("doc_id"))
+    size = candidates.groupBy("hub").agg(F.ceil(F.count("*") / _COMPARED).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("name"), F.col("blocks"))
+    placed = (
+        candidates.join(size, "hub")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("name", F.xxhash64("hub", F.least(own, "other"), F.greatest(own, "other")).alias("meeting"))
+    )
+
+    def sketch(items: np.ndarray) -> bytes:
+        return len(items).to_bytes(8, "little") + outline(items).tobytes()
+
+    def cluster(names: np.ndarray, sketches: list[bytes]) -> list[tuple[int, int]]:
+        sizes = np.array([int.from_bytes(x[:8], "little") for x in sketches])
+        labels = possible_clusters(sizes, [np.frombuffer(x, np.uint64, offset=8) for x in sketches], similarity)
+        found = []
+        for label in np.flatnonzero(np.bincount(labels) > 1).tolist():
+            members = names[labels == label]
+            # The same cluster found in several meetings is one.
+            meeting = int(mix(mix(members.view(np.uint64)).sum(keepdims=True)).view(np.int64)[0])
+            found += [(name, meeting) for name in members.tolist()]
+        return found
+
+    def pack_items(items: np.ndarray) -> bytes:
+        # 40 bits tell the shingles of two documents apart.
+        return pack_sorted(np.unique(items >> np.uint64(24)))
+
+    def link(names: np.ndarray, packed: list[bytes]) -> list[tuple[int, int]]:
+        pairs = link_sets([unpack_sorted(x) for x in packed], similarity)
+        return [(int(names[i]), int(names[j])) for i, j in pairs]
+
+    clusters = stored(_meet(docs, holders, placed, width, sketch, cluster).distinct(), "possible-clusters")
+    return _meet(docs, holders, clusters.select(F.col("a").alias("name"), F.col("b").alias("meeting")), width, pack_items, link)
 
 
 def connected(links: DataFrame) -> DataFrame:
