@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.shards import BLOCKS, block_batch, named_blocks, pack_sorted, read_named_blocks, shard_count, unpack_sorted
-from ledgerline.llm.storage import open_array, save_array, stored
+from ledgerline.llm.storage import IdSet, open_array, save_array, stored
 from ledgerline.llm.wordhash import NO_ID, Texts, mix, text_slices, window_hashes, word_hashes
 from ledgerline.sources.tables import shared_folder
 
@@ -32,8 +32,6 @@ from ledgerline.sources.tables import shared_folder
 _BAND = 1.4
 #: Second-level partitions per group, of which one may differ.
 PARTS = 3
-#: Groups beyond what the bound needs, so that few documents depend on empty partitions.
-SPARE = 3
 
 
 @dataclass
@@ -73,8 +71,8 @@ def signatures(sets: Sets, similarity: Fraction) -> tuple[np.ndarray, np.ndarray
     """Signatures and the row of each; sets as similar as asked share one at least.
 
     Within a size band the number of differing elements is bounded, and with it the number of
-    groups needed. Empty choices would be shared by unlike sets. As there are SPARE more
-    groups than needed, a set with few empty ones can leave them out without losing a link.
+    groups needed. Empty choices would be shared by unlike sets. So there are some groups to
+    spare: a set with no more empty ones than that leaves them out without losing a link.
     """
     size = sets.sizes()
     # Band b holds sizes up to limits[b]; a set also goes to the next band if it can reach it.
@@ -84,7 +82,8 @@ def signatures(sets: Sets, similarity: Fraction) -> tuple[np.ndarray, np.ndarray
     reach = filled[size[filled] * similarity.denominator > limits[band[filled]] * similarity.numerator]
     row, band = np.concatenate([filled, reach]), np.concatenate([band[filled], band[reach] + 1])
     differ = limits[band] * 2 * (similarity.denominator - similarity.numerator) // (similarity.denominator + similarity.numerator)
-    groups = differ // 2 + 1 + np.where(differ > 3, SPARE, 0)
+    spare = np.where(differ > 3, 4 + differ // 32, 0)
+    groups = differ // 2 + 1 + spare
     n = size[row]
     at = np.repeat(np.cumsum(groups) - groups, n)
     item = np.repeat(sets.starts[row] - (np.cumsum(n) - n), n) + np.arange(n.sum())
@@ -97,7 +96,7 @@ def signatures(sets: Sets, similarity: Fraction) -> tuple[np.ndarray, np.ndarray
     sums, counts = sums.sum(1, keepdims=True) - sums, counts.sum(1, keepdims=True) - counts
     owner = np.repeat(np.arange(len(row)), groups)
     empties = np.bincount(owner, (counts == 0).any(1), len(row))
-    keep = (counts > 0) | (empties[owner] > np.where(differ > 3, SPARE, 0)[owner])[:, None]
+    keep = (counts > 0) | (empties[owner] > spare[owner])[:, None]
     place = (np.arange(len(owner)) - np.repeat(np.cumsum(groups) - groups, groups)) * PARTS
     place = place[:, None] + np.arange(PARTS) + (band[owner] << 40)[:, None]
     return mix(sums + mix(place.astype(np.uint64)))[keep], np.broadcast_to(row[owner][:, None], keep.shape)[keep]
@@ -130,7 +129,7 @@ def _candidates(docs: DataFrame, width: int, similarity: Fraction) -> DataFrame:
                 keys, row = signatures(sets, similarity)
                 held.append((keys, sets.names()[row].view(np.int64)))
                 size += len(keys)
-                if size >= 2_000_000:
+                if size >= 1_000_000:
                     yield named_blocks(held, shards)
                     held, size = [], 0
         if size:
@@ -184,11 +183,11 @@ _COMPARED = 4096
 
 
 def outline(items: np.ndarray) -> np.ndarray:
-    """A bit per cell: whether an odd number of elements falls into it. About six cells an element.
+    """A bit per cell: whether an odd number of elements falls into it. About two cells an element.
 
     Where two outlines differ, an element differs, so they never differ more than the sets.
     """
-    cells = 64 << int(len(items) // 16).bit_length()
+    cells = 64 << int(len(items) // 48).bit_length()
     odd = np.bincount((mix(items) % np.uint64(cells)).astype(np.int64), minlength=cells).astype(np.uint8) & 1
     return np.packbits(odd, bitorder="little").view(np.uint64)
 
@@ -419,6 +418,12 @@ def without_near_duplicates(docs: DataFrame, width: int = 5, similarity: Fractio
 
     Rows with the same doc_id are one document and stay or go together.
     """
-    kept = near_duplicates(docs, width, similarity).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = stored(kept.select(F.col("doc_id").alias("kept_id")).distinct(), "kept-documents")
-    return docs.join(kept, docs["doc_id"].cast("long").eqNullSafe(kept["kept_id"]), "left_semi")
+    found = near_duplicates(docs, width, similarity)
+    copies = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
+    removed = IdSet.save(copies)
+
+    @F.arrow_udf("boolean")
+    def stays(ids: pa.Array) -> pa.Array:
+        return pa.array(~removed.has(ids.cast(pa.int64()).fill_null(NO_ID).to_numpy(zero_copy_only=False)))
+
+    return docs.where(stays("doc_id"))

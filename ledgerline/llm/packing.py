@@ -41,7 +41,7 @@ class WordEncoder(dict):
     MARK = "0"
     PLAIN = re.compile(r"([a-z]+)([.,;:!?]?)\Z")
 
-    def __init__(self, tokenizer: str, most: int = 400_000):
+    def __init__(self, tokenizer: str, most: int = 200_000):
         super().__init__()
         self.tokenizer, self.most = Tokenizer.from_str(tokenizer), most
         self.mark = self._ids(self.MARK)
@@ -78,8 +78,8 @@ class WordEncoder(dict):
 
     def encode(self, texts: Sequence[bytes]) -> Iterator[bytes]:
         """The ids of each text."""
-        for at in range(0, len(texts), 500):
-            split = [x.lower().split() for x in texts[at : at + 500]]
+        for at in range(0, len(texts), 200):
+            split = [x.lower().split() for x in texts[at : at + 200]]
             self.learn(set().union(*split))
             for words in split:
                 yield b"".join(map(self.__getitem__, words))

@@ -24,7 +24,7 @@ from ledgerline.llm.storage import stored
 from ledgerline.llm.wordhash import NO_ID, mix, text_slices, window_hashes, word_hashes
 
 #: Windows sorted at a time.
-_SORTED = 2_000_000
+_SORTED = 1_500_000
 
 
 

@@ -10,10 +10,13 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerline.sources.tables import shared_folder
 
@@ -59,3 +62,38 @@ def open_array(folder: str, name: str) -> np.ndarray:
         if not np.prod(shape):
             return np.zeros(shape, kind)
         return np.memmap(copy, kind, "r", copy.tell(), shape)
+
+
+@dataclass
+class IdSet:
+    """A set of 64-bit ids of any size, as sorted arrays that workers map into memory."""
+
+    folder: str
+    shards: int
+    filled: set[int]
+    _open: dict[int, np.ndarray] = field(default_factory=dict)
+
+    @staticmethod
+    def save(ids: DataFrame, per_shard: int = 4_000_000) -> IdSet:
+        """Store the distinct ids in the only column of ``ids``."""
+        ids = stored(ids.toDF("id"), "ids")
+        shards = ids.count() // per_shard + 1
+        folder = shared_folder(ids.sparkSession, "id-set")
+
+        def save(group: pa.Table) -> pa.Table:
+            values = np.sort(group["id"].to_numpy())
+            save_array(folder, f"{values[0] % shards}", values)
+            return pa.table({"shard": [int(values[0] % shards)]})
+
+        rows = ids.groupBy(F.pmod("id", F.lit(shards))).applyInArrow(save, "shard long").collect()
+        return IdSet(folder, shards, {row["shard"] for row in rows})
+
+    def has(self, ids: np.ndarray) -> np.ndarray:
+        found = np.zeros(len(ids), bool)
+        home = ids % self.shards
+        for shard in self.filled.intersection(np.unique(home).tolist()):
+            if shard not in self._open:
+                self._open[shard] = open_array(self.folder, str(shard))
+            rows, known = np.flatnonzero(home == shard), self._open[shard]
+            found[rows] = known[np.minimum(np.searchsorted(known, ids[rows]), len(known) - 1)] == ids[rows]
+        return found

@@ -75,7 +75,7 @@ def text_buffer(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def text_slices(batch: pa.RecordBatch, most: int = 4 << 20) -> Iterator[Texts]:
+def text_slices(batch: pa.RecordBatch, most: int = 2 << 20) -> Iterator[Texts]:
     """The rows of a batch of (id, text), in slices of about ``most`` bytes of text.
 
     A longer text is a slice by itself. NULL ids become the smallest 64-bit number.
