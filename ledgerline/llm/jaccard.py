@@ -129,7 +129,7 @@ def _candidates(docs: DataFrame, width: int, similarity: Fraction) -> DataFrame:
                 keys, row = signatures(sets, similarity)
                 held.append((keys, sets.names()[row].view(np.int64)))
                 size += len(keys)
-                if size >= 1_000_000:
+                if size >= 500_000:
                     yield named_blocks(held, shards)
                     held, size = [], 0
         if size:

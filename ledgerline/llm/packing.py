@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 import zlib
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,7 +41,7 @@ class WordEncoder(dict):
     MARK = "0"
     PLAIN = re.compile(r"([a-z]+)([.,;:!?]?)\Z")
 
-    def __init__(self, tokenizer: str, most: int = 200_000):
+    def __init__(self, tokenizer: str, most: int = 120_000):
         super().__init__()
         self.tokenizer, self.most = Tokenizer.from_str(tokenizer), most
         self.mark = self._ids(self.MARK)
@@ -76,10 +76,10 @@ class WordEncoder(dict):
         for word, (core, end) in plain.items():
             self[word] = known[core] + self.ends[end]
 
-    def encode(self, texts: Sequence[bytes]) -> Iterator[bytes]:
-        """The ids of each text."""
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text; NULL has none."""
         for at in range(0, len(texts), 200):
-            split = [x.lower().split() for x in texts[at : at + 200]]
+            split = [(x.as_buffer().to_pybytes() if x.is_valid else b"").lower().split() for x in texts.slice(at, 200)]
             self.learn(set().union(*split))
             for words in split:
                 yield b"".join(map(self.__getitem__, words))
@@ -101,9 +101,8 @@ def pieces(docs: DataFrame, tokenizer: str, length: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _ENCODERS.get(shared.value) or _ENCODERS.setdefault(shared.value, WordEncoder(shared.value))
         for batch in batches:
-            texts = [x.as_buffer().to_pybytes() if x.is_valid else b"" for x in batch.column(2)]
             rows = []
-            for doc, row, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), encoder.encode(texts)):
+            for doc, row, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), encoder.encode(batch.column(2))):
                 ids += end
                 for k, at in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[at : at + 4 * length]

@@ -68,14 +68,16 @@ def text_buffer(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     """The UTF-8 bytes of all texts in a row, and the offsets between them; NULL is empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    column = column.cast(pa.large_string())
+    if column.null_count:
+        column = pc.fill_null(column, "")
     offsets = np.frombuffer(column.buffers()[1], np.int64, len(column) + 1, column.offset * 8)
     data = column.buffers()[2]
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def text_slices(batch: pa.RecordBatch, most: int = 2 << 20) -> Iterator[Texts]:
+def text_slices(batch: pa.RecordBatch, most: int = 1 << 20) -> Iterator[Texts]:
     """The rows of a batch of (id, text), in slices of about ``most`` bytes of text.
 
     A longer text is a slice by itself. NULL ids become the smallest 64-bit number.
