@@ -16,6 +16,12 @@ from ledgerline.functions.text import strip_ws
 # A decimal number: optional sign, at least one digit, optional point, optional exponent.
 DECIMAL_TEXT = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
+# Exponent forms whose value is known from the text: a zero mantissa, and exponents of five
+# digits or more. Casting those would first write out all their zeros.
+_ZERO_MANTISSA = r"\A[+-]?[0.]+[eE]"
+_VANISHING = r"[eE]-0*[1-9][0-9]{4}"
+_ENORMOUS = r"[eE]\+?0*[1-9][0-9]{4}"
+
 # yyyy, yyyy-M or yyyy-M-d with a four-digit year.
 LOOSE_DATE = r"\A[0-9]{4}(?:-[0-9]{1,2}){0,2}\z"
 
@@ -33,7 +39,12 @@ def parse_decimal_stripped(s: Column | str, precision: int = 18, scale: int = 2)
     Values that do not fit are NULL, so the expression never raises, ANSI mode or not.
     """
     s = _col(s)
-    return F.when(s.rlike(DECIMAL_TEXT), s.try_cast(f"decimal({precision},{scale})"))
+    kind = f"decimal({precision},{scale})"
+    return (
+        F.when(~s.rlike(DECIMAL_TEXT), F.lit(None).cast(kind))
+        .when(s.rlike(_ZERO_MANTISSA) | s.rlike(_VANISHING), F.lit(0).cast(kind))
+        .when(~s.rlike(_ENORMOUS), s.try_cast(kind))
+    )
 
 
 def parse_decimal(c: Column | str, precision: int = 18, scale: int = 2) -> Column:

@@ -13,7 +13,6 @@ from ledgerline.functions import (
     trim_spaces,
 )
 from ledgerline.operators.dedupe import latest_per_transaction
-from ledgerline.operators.lookup import lookup_join
 
 CURATED_COLUMNS = [
     "transaction_id",
@@ -60,7 +59,7 @@ def fx_convert(raw: DataFrame, rates: DataFrame) -> DataFrame:
         "currency",
         parse_decimal_stripped("amount_s").alias("amount"),
     )
-    joined = lookup_join(typed, load_rates(rates), "currency", "left")
+    joined = typed.join(load_rates(rates), "currency", "left")
     return joined.select(
         "transaction_id",
         "_ingested_at",
@@ -98,7 +97,7 @@ def type_transactions(latest: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
 
 def convert_typed(typed: DataFrame, rates: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Attach amount_eur to typed rows and put the columns in curated order."""
-    joined = lookup_join(typed, load_rates(rates), "currency", "left")
+    joined = typed.join(load_rates(rates), "currency", "left")
     return joined.withColumn(
         "amount_eur", to_eur(F.col("amount"), F.col("rate_to_eur"))
     ).select(*CURATED_COLUMNS, *carry)

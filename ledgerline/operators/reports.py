@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import month_key
-from ledgerline.operators.lookup import lookup_join
 
 MONEY = "decimal(18,2)"
 
@@ -109,7 +108,7 @@ def budget_variance(burn: DataFrame, budgets: DataFrame) -> DataFrame:
     """
     actual = budget_actuals(burn)
     b = budgets.select("category", F.col("monthly_budget_eur").alias("budget_eur"))
-    joined = lookup_join(actual, b, "category", "left")
+    joined = actual.join(b, "category", "left")
     variance = F.col("actual_eur") - F.col("budget_eur")
     pct = F.try_divide(variance * 100, F.col("budget_eur"))
     return joined.select(

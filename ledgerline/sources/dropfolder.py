@@ -6,8 +6,8 @@ with regular expressions and higher-order array functions on its own row, so the
 spread over files and no file passes through Python or the Spark driver. Files above the size
 limit are rejected before they are parsed, which bounds the memory one row can need.
 
-CSV rules: comma separator; a field in double quotes may hold commas, line breaks and
-doubled quotes (read as one quote); LF or CRLF line ends; a leading byte-order mark is
+CSV rules: comma separator; a field that starts with a double quote may hold commas, line
+breaks and doubled quotes (read as one quote); quotes inside other fields are plain text; LF or CRLF line ends; a leading byte-order mark is
 dropped; the first record is the header.
 """
 
@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from ledgerline.schemas import INPUT_COLUMNS, MAX_FILE_BYTES, TEMPLATE_NAME
 
-# One record: unquoted runs and quoted sections up to an unquoted line feed.
-_RECORD = r'((?:[^"\n]++|"(?:[^"]++|"")*+")*+)\n'
+# One field. Only a quote at its start opens a quoted section, which runs to its closing quote
+# or to the end of the text; quotes elsewhere are ordinary characters.
+_FIELD = r'(?:"(?:[^"]++|"")*+(?:"[^,\n]*+|\z)|[^",\n][^,\n]*+|)'
 
-# One field: unquoted runs and quoted sections up to an unquoted comma.
-_FIELD = r'((?:[^,"]++|"(?:[^"]++|"")*+")*+),'
+# One record: fields up to a line feed or the end of the text.
+_RECORD = rf"(?!\z)((?:{_FIELD},)*+{_FIELD})(?:\n|\z)"
 
 _BOM = "﻿"
 
@@ -77,19 +78,19 @@ def pending_files(files: DataFrame, manifest: DataFrame, folder: str) -> DataFra
 
 def _split_records(body: Column) -> Column:
     """Records of a file body, without line ends; a final line feed ends the last record."""
-    terminated = F.when(body.endswith("\n"), body).otherwise(F.concat(body, F.lit("\n")))
-    recs = F.regexp_extract_all(terminated, F.lit(_RECORD), 1)
+    recs = F.regexp_extract_all(body, F.lit(_RECORD), 1)
     return F.transform(recs, lambda r: F.regexp_replace(r, r"\r\z", ""))
 
 
 def _unquote(f: Column) -> Column:
-    quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-    inner = F.substring(f, 2, F.length(f) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+    """A field's value: its quoted section, doubled quotes read as one, and what follows it."""
+    inner = F.regexp_extract(f, r'\A"((?:[^"]++|"")*+)', 1)
+    rest = F.regexp_extract(f, r'(?s)\A"(?:[^"]++|"")*+"(.*)\z', 1)
+    return F.when(f.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(f)
 
 
 def _split_fields(record: Column) -> Column:
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
     return F.transform(fields, _unquote)
 
 
@@ -151,7 +152,7 @@ def header_contract(files: DataFrame) -> DataFrame:
     """
     staged = files.withColumn("_body", _body(F.col("content")))
     body = F.col("_body")
-    first = F.regexp_extract(F.concat(body, F.lit("\n")), _RECORD, 1)
+    first = F.regexp_extract(body, _RECORD, 1)
     header = _split_fields(F.regexp_replace(first, r"\r\z", ""))
     required = F.array(*[F.lit(c) for c in INPUT_COLUMNS])
     usable = staged.where(F.is_valid_utf8(body) & (body != ""))

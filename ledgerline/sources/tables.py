@@ -41,28 +41,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table that scans into few partitions over all cores.
-
-    A table stored as one large file with a single row group scans in one task, and the
-    partial aggregation after it would run on one core. When the scan yields fewer than
-    half the session's default parallelism, a round-robin repartition spreads the rows
-    first; a table stored as many files is left as it is, so on a cluster this adds no
-    shuffle. Rows keep no scan order afterwards.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= target:
-        return df.repartition(target)
-    return df
-
-
 def shared_folder(spark: SparkSession, prefix: str) -> str:
     """A new, unique folder under the session's checkpoint directory.
 
-    The checkpoint directory is the cluster's shared scratch space. Only when the session
-    has none (a local run) is a temporary local folder set as the checkpoint directory.
+    The checkpoint directory is the cluster's shared scratch space. A local run without one
+    gets a temporary folder; on a cluster that would scatter the files, so it is an error.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not base:
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-"))
         base = spark.sparkContext.getCheckpointDir()
