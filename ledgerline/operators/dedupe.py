@@ -13,7 +13,7 @@ one row per input partition across the network.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import trim_spaces
@@ -78,11 +78,40 @@ def duplicate_id_report(raw: DataFrame) -> DataFrame:
 
 
 def trimmed_id_collisions(raw: DataFrame) -> DataFrame:
-    """Trimmed ids reached by two or more distinct raw ids, with those raw ids sorted."""
+    """Trimmed ids reached by two or more distinct raw ids, with those raw ids sorted.
+
+    One of them must have outer spaces, so only ids that equal such an id are gathered.
+    """
     ids = raw.where(has_key(raw)).select("transaction_id").distinct()
+    ids = ids.withColumn("trimmed", trim_spaces("transaction_id"))
+    spaced = ids.where("transaction_id != trimmed").select("trimmed")
     return (
-        ids.groupBy(trim_spaces("transaction_id").alias("trimmed"))
+        ids.join(spaced, "trimmed", "left_semi")
+        .groupBy("trimmed")
         .agg(F.array_sort(F.collect_list("transaction_id")).alias("raw_ids"))
         .where(F.size("raw_ids") >= 2)
         .select(F.col("trimmed").alias("transaction_id"), "raw_ids")
     )
+
+
+def transaction_history(raw: DataFrame) -> DataFrame:
+    """Every version of each transaction, with the time from and until which it was current.
+
+    At each load time an id's state is the row the dedupe would keep of that load. A state
+    with the same input columns as the one before starts no version; a value that returns
+    later does. ``valid_to`` is NULL for the current version.
+    """
+    states = raw.where(has_key(raw)).groupBy("transaction_id", "_ingested_at").agg(F.max(_winner_struct()).alias("w"))
+    in_time = Window.partitionBy("transaction_id").orderBy("_ingested_at")
+    content = [c for c in INPUT_COLUMNS if c != "transaction_id"]
+    now = F.struct(*[F.col(f"w.{c}").alias(c) for c in content])
+    versions = states.select("transaction_id", "_ingested_at", F.col("w._source").alias("_source"), now.alias("now"))
+    versions = versions.withColumn("before", F.lag("now").over(in_time)).where(~F.col("now").eqNullSafe(F.col("before")))
+    return versions.select(
+        "transaction_id",
+        F.row_number().over(in_time).cast("bigint").alias("version_no"),
+        *[F.col(f"now.{c}").alias(c) for c in content],
+        "_source",
+        F.col("_ingested_at").alias("valid_from"),
+        F.lead("_ingested_at").over(in_time).alias("valid_to"),
+    )

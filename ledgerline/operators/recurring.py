@@ -142,16 +142,25 @@ def recurring_from_medians(
     tolerance: Decimal = Decimal("0.02"),
     min_months: int = 3,
 ) -> DataFrame:
-    """Subscriptions from expense rows and one median per merchant (column ``m``)."""
-    per_month = expenses.groupBy(
-        "merchant", "amount_eur", month_key("date").alias("year_month")
-    ).agg(F.min("date").alias("first_d"), F.max("date").alias("last_d"))
-    banded = per_month.join(medians, "merchant").where(_band(F.col("m"), tolerance))
-    found = banded.groupBy("merchant").agg(
+    """Subscriptions from expense rows and one median per merchant (column ``m``).
+
+    The median is repeated for each month of its merchant, so the join and the first
+    grouping run on (merchant, month) and a merchant with many rows is spread over tasks.
+    """
+    dated = expenses.withColumn("year_month", month_key("date"))
+    per_month = dated.groupBy("merchant", "amount_eur", "year_month").agg(
+        F.min("date").alias("first_d"), F.max("date").alias("last_d")
+    )
+    months = dated.select("merchant", "year_month").distinct().join(medians, "merchant")
+    banded = per_month.join(months, ["merchant", "year_month"]).where(_band(F.col("m"), tolerance))
+    by_month = banded.groupBy("merchant", "year_month").agg(
+        F.max("m").alias("m"), F.min("first_d").alias("first_d"), F.max("last_d").alias("last_d")
+    )
+    found = by_month.groupBy("merchant").agg(
         F.max("m").alias("m"),
         F.min("first_d").alias("first_seen"),
         F.max("last_d").alias("last_seen"),
-        F.countDistinct("year_month").alias("months"),
+        F.count("*").alias("months"),
     )
     return found.where(F.col("months") >= min_months).select(
         "merchant",

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import curate as C
 from ledgerline.operators import dedupe as D
+from ledgerline.operators import merchants as M
 from ledgerline.operators import quality as Q
 from ledgerline.operators import recurring as R
 from ledgerline.operators import reports as G
@@ -147,6 +148,29 @@ def load_fx_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _write_and_read(spark, "fx_rates", C.load_rates(_read(spark, tables_dir, "fx_rates")))
 
 
+def transaction_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each transaction with its validity times."""
+    return D.transaction_history(_read(spark, tables_dir, "raw_txn"))
+
+
+# Merchants.
+
+
+def merchant_spend_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly spend per merchant and its change against the year before."""
+    return M.merchant_spend_trend(_curated(spark, tables_dir))
+
+
+def double_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions probably entered both in the spreadsheet and by CSV upload."""
+    return M.double_entries(_curated(spark, tables_dir))
+
+
+def suggest_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A category for each uncategorised transaction, from its merchant's other rows."""
+    return M.suggest_categories(_curated(spark, tables_dir))
+
+
 # Gold reports.
 
 
@@ -266,15 +290,10 @@ def silver_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 24 checks of the report tables."""
-    curated = _curated(spark, tables_dir)
-    burn = G.monthly_burn(curated)
-    return Q.gold_checks(
-        burn,
-        G.income_vs_expense(curated),
-        G.budget_variance(burn, _budgets(spark, tables_dir)),
-        R.subscription_tracker(curated),
-    )
+    """The 24 checks of the report tables, which are written once and read back."""
+    wh = _warehouse(spark, "gold-checks")
+    RF.write_gold(wh, _curated(spark, tables_dir), _budgets(spark, tables_dir))
+    return Q.gold_checks(*[RF.read_layer_table(wh, name) for name in RF.GOLD])
 
 
 def report_grain_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -418,15 +437,15 @@ def gated_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _merged(spark, tables_dir, name: str):
     """Warehouse, initial state (rows loaded before the cut-off) and the merge of the rest."""
-    from ledgerline.operators import incremental as M
+    from ledgerline.operators.incremental import Merge, state_from_raw
 
     raw = _read(spark, tables_dir, "raw_txn")
     rates = _read(spark, tables_dir, "fx_rates")
     cut = F.lit(RUN.cutoff).cast("timestamp")
     wh = _warehouse(spark, name)
-    wh.overwrite("curated_state", M.state_from_raw(raw.where(F.col("_ingested_at") < cut), rates))
+    wh.overwrite("curated_state", state_from_raw(raw.where(F.col("_ingested_at") < cut), rates))
     state = wh.read("curated_state")
-    return wh, state, M.Merge(state, raw.where(F.col("_ingested_at") >= cut), rates)
+    return wh, state, Merge(state, raw.where(F.col("_ingested_at") >= cut), rates)
 
 
 def incremental_curate(spark: SparkSession, tables_dir: str) -> DataFrame:

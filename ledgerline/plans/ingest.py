@@ -31,6 +31,7 @@ BUDGETS = "raw_budgets"
 LOADED = "loaded_files"
 FILE_REPORT = "file_report"
 REJECTED = "rejected_rows"
+SHEET_SUMMARY = "sheet_load_summary"
 
 _FILE_KEY = ["path", "length", "modification_time"]
 
@@ -102,12 +103,19 @@ class CsvLoad:
         return parse_files(self.files.join(accepted, _FILE_KEY, "left_semi"), self.max_bytes)
 
     def append_rows(self) -> int:
-        """Append valid records to the raw table and rejected ones to their report."""
+        """Append valid records to the raw table and rejected ones to their report.
+
+        Either is skipped if this run id already committed it, so a rerun after a stop
+        between the two still reports the rejected records.
+        """
+        n = 0
         records = csv_records(self._parsed_accepted())
-        rows = valid_csv_rows(records, self.ingested_at, self.currencies)
-        n = self.wh.append(RAW, rows.select(*RAW_TRANSACTIONS.names), tag=self.run_id)
-        bad = rejected(records, SOURCE_CSV, F.col("path"), F.col("record_no"), self.currencies)
-        self.wh.append(REJECTED, bad, tag=self.run_id)
+        if not self.wh.committed(RAW, self.run_id):
+            rows = valid_csv_rows(records, self.ingested_at, self.currencies)
+            n = self.wh.append(RAW, rows.select(*RAW_TRANSACTIONS.names), tag=self.run_id)
+        if not self.wh.committed(REJECTED, self.run_id):
+            bad = rejected(records, SOURCE_CSV, F.col("path"), F.col("record_no"), self.currencies)
+            self.wh.append(REJECTED, bad, tag=self.run_id)
         return n
 
     def record_manifest(self) -> int:
@@ -125,9 +133,7 @@ class CsvLoad:
         """
         if not self.wh.committed(FILE_REPORT, self.run_id) and self.stage() == 0:
             return {"files": 0, "rows": 0, "manifest": 0}
-        rows = entries = 0
-        if not self.wh.committed(RAW, self.run_id):
-            rows = self.append_rows()
+        rows, entries = self.append_rows(), 0
         if not self.wh.committed(LOADED, self.run_id):
             entries = self.record_manifest()
         return {"files": self.report().count(), "rows": rows, "manifest": entries}
@@ -150,13 +156,16 @@ def snapshot_load(
 ) -> dict:
     """Append every valid tab row to the raw table and replace the raw budgets.
 
-    Fails before writing anything when the tab lacks a required column.
+    Fails before writing anything when the tab lacks a required column. The tab's total,
+    valid and skipped rows are added to the table ``sheet_load_summary``.
     """
     run_id = run_id or f"sheet-{uuid.uuid4().hex[:12]}"
     rows = sheet_rows(sheet, ingested_at, currencies)
     budgets = budget_overwrite(budget_tab, ingested_at)
     n_rows = warehouse.append(RAW, rows.select(*RAW_TRANSACTIONS.names), tag=run_id)
     n_budgets = warehouse.overwrite(BUDGETS, budgets, tag=run_id)
+    summary = sheet_summary(sheet, currencies).withColumn("run_id", F.lit(run_id))
+    warehouse.append(SHEET_SUMMARY, summary, tag=run_id)
     return {"run_id": run_id, "rows": n_rows, "budgets": n_budgets}
 
 

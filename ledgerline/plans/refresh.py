@@ -16,6 +16,7 @@ from ledgerline.operators.recurring import subscription_tracker
 from ledgerline.operators.reports import budget_variance, income_vs_expense, monthly_burn
 from ledgerline.schemas import (
     BUDGET_VARIANCE,
+    CHECK_RESULTS,
     CURATED_BUDGETS,
     CURATED_TRANSACTIONS,
     INCOME_VS_EXPENSE,
@@ -25,6 +26,7 @@ from ledgerline.schemas import (
 from ledgerline.sources.tables import Warehouse
 
 SILVER = ["stg_transactions", "stg_budgets"]
+CHECKS = "silver_checks"
 GOLD = [
     "fct_monthly_burn",
     "fct_income_vs_expense",
@@ -44,21 +46,28 @@ _SCHEMAS = {
 STATUS_SCHEMA = "table_name string, written boolean, row_count bigint"
 
 
-def build_gold(transactions: DataFrame, budgets: DataFrame) -> dict[str, DataFrame]:
-    """The four report tables from the curated tables."""
-    burn = monthly_burn(transactions)
-    return {
-        "fct_monthly_burn": burn,
-        "fct_income_vs_expense": income_vs_expense(transactions),
-        "fct_budget_variance": budget_variance(burn, budgets),
-        "dim_subscription_tracker": subscription_tracker(transactions),
-    }
-
-
 def read_layer_table(warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse.read(name, _SCHEMAS[name])
 
 
+def write_gold(
+    warehouse: Warehouse, transactions: DataFrame, budgets: DataFrame, tag: str | None = None
+) -> dict[str, int]:
+    """Write the four report tables in turn; returns the number of rows of each.
+
+    The variance report reads the burn report just stored.
+    """
+    rows = {
+        "fct_monthly_burn": warehouse.overwrite("fct_monthly_burn", monthly_burn(transactions), tag),
+        "fct_income_vs_expense": warehouse.overwrite("fct_income_vs_expense", income_vs_expense(transactions), tag),
+    }
+    variance = budget_variance(read_layer_table(warehouse, "fct_monthly_burn"), budgets)
+    rows["fct_budget_variance"] = warehouse.overwrite("fct_budget_variance", variance, tag)
+    subscriptions = subscription_tracker(transactions)
+    rows["dim_subscription_tracker"] = warehouse.overwrite("dim_subscription_tracker", subscriptions, tag)
+    return rows
+
+
 def gated_refresh(
     warehouse: Warehouse,
     raw: DataFrame,
@@ -69,7 +78,8 @@ def gated_refresh(
     """Run the refresh; returns (per-table status, silver check results).
 
     The status has one row per table: whether this run wrote it and how many rows.
-    Report tables not written keep their earlier content.
+    Report tables not written keep their earlier content. The check results are stored as
+    the table ``silver_checks``, so a stopped run shows which check failed.
     """
     spark: SparkSession = warehouse.spark
     status: list[tuple] = []
@@ -79,12 +89,10 @@ def gated_refresh(
     status.append(("stg_budgets", True, warehouse.overwrite("stg_budgets", curate_budgets(raw_budgets), tag)))
     txn = read_layer_table(warehouse, "stg_transactions")
     bud = read_layer_table(warehouse, "stg_budgets")
-    checks = silver_checks(txn, bud)
-    check_rows = checks.collect()
-    check_df = spark.createDataFrame(check_rows, checks.schema)
-    if gate_passes(check_df):
-        for name, df in build_gold(txn, bud).items():
-            status.append((name, True, warehouse.overwrite(name, df, tag)))
+    warehouse.overwrite(CHECKS, silver_checks(txn, bud), tag)
+    checks = warehouse.read(CHECKS, CHECK_RESULTS)
+    if gate_passes(checks):
+        status.extend((name, True, rows) for name, rows in write_gold(warehouse, txn, bud, tag).items())
     else:
         status.extend((name, False, None) for name in GOLD)
-    return spark.createDataFrame(status, STATUS_SCHEMA), check_df
+    return spark.createDataFrame(status, STATUS_SCHEMA), checks
