@@ -33,53 +33,72 @@ RANKED = 200_000
 class WordEncoder(dict):
     """Token ids of words, as bytes of little-endian 32-bit numbers.
 
-    For tokenizers that never join text across white space: a text's ids are then those of
-    its words in order. Words are encoded once per worker and kept, up to ``most`` of them.
+    For tokenizers that never join text across white space, nor letters with symbols: a text's
+    ids are then those of its words in order. Words are encoded once per worker and kept.
+    Beyond ``most`` words, those not met again since the last time this happened are forgotten.
     """
 
     #: Digits are tokens of their own, so this one marks the end of each word in a long line.
     MARK = "0"
-    PLAIN = re.compile(r"([a-z]+)([.,;:!?]?)\Z")
+    #: Letters, then symbols that neither compose with them nor start a contraction.
+    PLAIN = re.compile(r"([^\W\d_]+)([.,;:!?#$%&*]*)\Z")
+    #: Start of the names of special tokens, which only count in their own case.
+    SPECIAL = b"<|"
 
-    def __init__(self, tokenizer: str, most: int = 120_000):
+    def __init__(self, tokenizer: str, most: int = 300_000):
         super().__init__()
         self.tokenizer, self.most = Tokenizer.from_str(tokenizer), most
-        self.mark = self._ids(self.MARK)
-        self.ends = {x: self._ids(x) for x in ("", *".,;:!?")}
+        self.mark = int(np.frombuffer(self._ids(self.MARK), "<u4")[0])
+        self.ends: dict[str, bytes] = {"": b""}
+        self.before: dict[bytes, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _encode_letters(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of words without digits, encoded as long lines."""
+        for at in range(0, len(words), 1000):
+            line = f" {self.MARK} ".join([*words[at : at + 1000], ""])
+            ids = np.array(self.tokenizer.encode(line, add_special_tokens=False).ids, "<u4")
+            ends = (np.flatnonzero(ids == self.mark) * 4).tolist()
+            data = ids.tobytes()
+            for start, end in zip([0, *(x + 4 for x in ends)], ends):
+                yield data[start:end]
+
     def learn(self, words: set[bytes]) -> None:
         """Encode the words that are not known yet."""
-        new = [w for w in words if w not in self]
+        new = words.difference(self)
         if len(self) + len(new) > self.most:
+            self.before = dict(self)
             self.clear()
-            new = list(words)
-        plain = {}
+            new = words
+        plain: dict[str, list[tuple[bytes, str]]] = {}
         for word in new:
+            if word in self.before:
+                self[word] = self.before[word]
+                continue
             text = word.decode()
             parts = self.PLAIN.match(text)
             if parts:
-                plain[word] = parts.groups()
+                plain.setdefault(parts[1], []).append((word, parts[2]))
             else:
                 self[word] = self._ids(text)
-        cores = list({core for core, _ in plain.values()})
-        mark = int(np.frombuffer(self.mark, "<u4")[0])
-        known = {}
-        for at in range(0, len(cores), 1000):
-            line = f" {self.MARK} ".join([*cores[at : at + 1000], ""])
-            ids = np.array(self.tokenizer.encode(line, add_special_tokens=False).ids, "<u4")
-            ends = np.flatnonzero(ids == mark)
-            for core, a, b in zip(cores[at : at + 1000], [0, *(ends[:-1] + 1).tolist()], ends.tolist()):
-                known[core] = ids[a:b].tobytes()
-        for word, (core, end) in plain.items():
-            self[word] = known[core] + self.ends[end]
+        for ids, forms in zip(self._encode_letters(list(plain)), plain.values()):
+            for word, end in forms:
+                if end not in self.ends:
+                    if len(self.ends) > self.most:
+                        self.ends = {"": b""}
+                    self.ends[end] = self._ids(end)
+                self[word] = ids + self.ends[end]
+
+    def _words(self, text: pa.Scalar) -> list[bytes]:
+        data = text.as_buffer().to_pybytes() if text.is_valid else b""
+        return (data if self.SPECIAL in data else data.lower()).split()
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text; NULL has none."""
         for at in range(0, len(texts), 200):
-            split = [(x.as_buffer().to_pybytes() if x.is_valid else b"").lower().split() for x in texts.slice(at, 200)]
+            split = [self._words(x) for x in texts.slice(at, 200)]
             self.learn(set().union(*split))
             for words in split:
                 yield b"".join(map(self.__getitem__, words))
