@@ -49,7 +49,7 @@ class WordEncoder(dict):
         super().__init__()
         self.tokenizer, self.most = Tokenizer.from_str(tokenizer), most
         self.mark = int(np.frombuffer(self._ids(self.MARK), "<u4")[0])
-        self.ends: dict[str, bytes] = {"": b""}
+        self.ends: dict[str, bytes] = {}
         self.before: dict[bytes, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
@@ -72,24 +72,32 @@ class WordEncoder(dict):
             self.before = dict(self)
             self.clear()
             new = words
-        plain: dict[str, list[tuple[bytes, str]]] = {}
+        plain, letters = [], set()
         for word in new:
             if word in self.before:
                 self[word] = self.before[word]
                 continue
             text = word.decode()
             parts = self.PLAIN.match(text)
-            if parts:
-                plain.setdefault(parts[1], []).append((word, parts[2]))
-            else:
+            if not parts:
                 self[word] = self._ids(text)
-        for ids, forms in zip(self._encode_letters(list(plain)), plain.values()):
-            for word, end in forms:
-                if end not in self.ends:
-                    if len(self.ends) > self.most:
-                        self.ends = {"": b""}
-                    self.ends[end] = self._ids(end)
-                self[word] = ids + self.ends[end]
+                continue
+            core = word[: len(word) - len(parts[2])]
+            if core in self.before:
+                self[core] = self.before[core]
+            elif core not in self:
+                letters.add(parts[1])
+            if parts[2]:
+                plain.append((word, core, parts[2]))
+        letters = list(letters)
+        for text, ids in zip(letters, self._encode_letters(letters)):
+            self[text.encode()] = ids
+        for word, core, end in plain:
+            if end not in self.ends:
+                if len(self.ends) > self.most:
+                    self.ends.clear()
+                self.ends[end] = self._ids(end)
+            self[word] = self[core] + self.ends[end]
 
     def _words(self, text: pa.Scalar) -> list[bytes]:
         data = text.as_buffer().to_pybytes() if text.is_valid else b""
