@@ -117,8 +117,8 @@ def curate_transactions(raw: DataFrame, rates: DataFrame) -> DataFrame:
     return curate_latest(latest_per_transaction(raw), rates)
 
 
-def curate_budgets(raw_budgets: DataFrame) -> DataFrame:
-    """One typed budget per raw row with a usable category; repeats are kept."""
+def curate_budgets(raw_budgets: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One typed budget per raw row with a usable category; repeats and ``carry`` are kept."""
     usable = raw_budgets.where(
         F.col("category").isNotNull()
         & (trim_spaces("category") != "")
@@ -127,4 +127,5 @@ def curate_budgets(raw_budgets: DataFrame) -> DataFrame:
     return usable.select(
         trim_spaces("category").alias("category"),
         strip_ws("monthly_budget_eur").alias("budget_s"),
-    ).select("category", parse_decimal_stripped("budget_s").alias("monthly_budget_eur"))
+        *carry,
+    ).select("category", parse_decimal_stripped("budget_s").alias("monthly_budget_eur"), *carry)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import curate as C
 from ledgerline.operators import dedupe as D
+from ledgerline.operators import impact
 from ledgerline.operators import merchants as M
 from ledgerline.operators import quality as Q
 from ledgerline.operators import recurring as R
@@ -28,9 +29,11 @@ from ledgerline.operators import validation as V
 from ledgerline.operators import views as W
 from ledgerline.plans import ingest as I
 from ledgerline.plans import refresh as RF
+from ledgerline.plans.export import export_report
 from ledgerline.schemas import MAX_FILE_BYTES
 from ledgerline.sources import dropfolder as DF
 from ledgerline.sources.snapshot import budget_overwrite as _budget_overwrite
+from ledgerline.sources.snapshot import sheet_rows
 from ledgerline.sources.tables import Warehouse, read_table, shared_folder
 
 UTC = dt.timezone.utc
@@ -432,6 +435,39 @@ def gated_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status
 
 
+def check_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows behind every failed check of the curated tables, with their raw values."""
+    judged = RF.judged_rows(
+        _warehouse(spark, "check-failures"), _read(spark, tables_dir, "raw_txn"),
+        _read(spark, tables_dir, "fx_rates"), _read(spark, tables_dir, "raw_budgets"),
+    )
+    return Q.check_failures(*judged)
+
+
+def quarantine_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh all reports with failing rows set aside; returns the rows written per table."""
+    return RF.quarantine_refresh(
+        _warehouse(spark, "quarantine-refresh"), _read(spark, tables_dir, "raw_txn"),
+        _read(spark, tables_dir, "fx_rates"), _read(spark, tables_dir, "raw_budgets"),
+    )
+
+
+def load_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated transactions that the next spreadsheet and CSV loads would add or change."""
+    sheet = sheet_rows(_read(spark, tables_dir, "sheet_txn"), RUN.ingested_at, _currencies())
+    uploads = I.valid_csv_rows(DF.csv_records(_pending_parsed(spark, tables_dir)), RUN.ingested_at, _currencies())
+    wh = _warehouse(spark, "load-impact")
+    wh.overwrite("incoming", sheet.unionByName(uploads))
+    return impact.load_impact(_read(spark, tables_dir, "raw_txn"), wh.read("incoming"), _read(spark, tables_dir, "fx_rates"))
+
+
+def report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the four reports as CSV in reading order; returns their numbered records."""
+    wh = _warehouse(spark, "report-export")
+    RF.write_gold(wh, _curated(spark, tables_dir), _budgets(spark, tables_dir))
+    return Q.union_all([export_report(wh, name, RF.read_layer_table(wh, name)) for name in RF.GOLD])
+
+
 # Incremental merges.
 
 

@@ -9,9 +9,17 @@ uses only the check counts, which are the only values brought to the Spark drive
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.operators.curate import curate_budgets, curate_transactions
-from ledgerline.operators.quality import gate_passes, silver_checks
+from ledgerline.operators.incremental import state_from_raw
+from ledgerline.operators.quality import (
+    BUDGET_CHECKS,
+    TRANSACTION_CHECKS,
+    gate_passes,
+    silver_checks,
+    with_failures,
+)
 from ledgerline.operators.recurring import subscription_tracker
 from ledgerline.operators.reports import budget_variance, income_vs_expense, monthly_burn
 from ledgerline.schemas import (
@@ -96,3 +104,41 @@ def gated_refresh(
     else:
         status.extend((name, False, None) for name in GOLD)
     return spark.createDataFrame(status, STATUS_SCHEMA), checks
+
+
+def judged_rows(
+    warehouse: Warehouse, raw: DataFrame, rates: DataFrame, raw_budgets: DataFrame, tag: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Curated transactions and budgets with the checks each row fails, stored once.
+
+    Uniqueness needs the curated rows twice, so they are written before they are judged.
+    """
+    budgets = raw_budgets.withColumn("_raw", F.struct("category", "monthly_budget_eur"))
+    warehouse.overwrite("curated_with_raw", state_from_raw(raw, rates), tag)
+    warehouse.overwrite("judged_transactions", with_failures(warehouse.read("curated_with_raw"), TRANSACTION_CHECKS), tag)
+    warehouse.overwrite("judged_budgets", with_failures(curate_budgets(budgets, ("_raw",)), BUDGET_CHECKS), tag)
+    return warehouse.read("judged_transactions"), warehouse.read("judged_budgets")
+
+
+def quarantine_refresh(
+    warehouse: Warehouse, raw: DataFrame, rates: DataFrame, raw_budgets: DataFrame, tag: str | None = None
+) -> DataFrame:
+    """Refresh all reports from the rows that pass every check; set the others aside.
+
+    Returns the number of rows written per table. Rows set aside are in
+    ``quarantine_transactions`` and ``quarantine_budgets``. The tables that the reports are
+    built from are checked again first, and a failure there stops the run.
+    """
+    judged = judged_rows(warehouse, raw, rates, raw_budgets, tag)
+    written = {}
+    for rows, name in zip(judged, ("transactions", "budgets")):
+        columns = _SCHEMAS[f"stg_{name}"].names
+        bad = F.size("_failed") > 0
+        written[f"quarantine_{name}"] = warehouse.overwrite(f"quarantine_{name}", rows.where(bad).select(*columns), tag)
+        written[f"stg_{name}"] = warehouse.overwrite(f"stg_{name}", rows.where(~bad).select(*columns), tag)
+    kept = [read_layer_table(warehouse, name) for name in SILVER]
+    warehouse.overwrite(CHECKS, silver_checks(*kept), tag)
+    if not gate_passes(warehouse.read(CHECKS, CHECK_RESULTS)):
+        raise RuntimeError(f"rows that fail a check were kept; see the table {CHECKS}")
+    written |= write_gold(warehouse, *kept, tag)
+    return warehouse.spark.createDataFrame(list(written.items()), "table_name string, row_count bigint")
