@@ -169,16 +169,3 @@ def subscription_listing(subscriptions: DataFrame) -> DataFrame:
     """
     ordered = subscriptions.orderBy(F.col("estimated_monthly_cost_eur").desc(), "merchant")
     return ordered.select(*[F.col(c).alias(label) for c, label in SUBSCRIPTION_COLUMNS.items()])
-
-
-# The key each report is read in, oldest first.
-REPORT_ORDER = {
-    "fct_monthly_burn": ["year_month", "category", "type"],
-    "fct_income_vs_expense": ["year_month"],
-    "fct_budget_variance": ["year_month", "category"],
-}
-
-
-def chronological(report: DataFrame, table_name: str) -> DataFrame:
-    """A report sorted by its month key for reading; tables are stored unsorted."""
-    return report.orderBy(*REPORT_ORDER[table_name])
