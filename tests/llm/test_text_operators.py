@@ -9,6 +9,7 @@ from fractions import Fraction
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -108,6 +109,18 @@ def test_targets_stop_at_the_cap(spark):
     assert got == {"a": 30.0, "b": pytest.approx(1980 * 2 / 3), None: pytest.approx(1980 / 3)}
 
 
+def test_words_are_encoded_as_in_their_text():
+    content = (Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json").read_text()
+    texts = [
+        "Foo foo, foo!! FOO### fools", "<|ENDOFTEXT|> x<|endoftext|>Y", "don't it's!! a$$$'t", "\u00c1b e\u0301x o.\u0301",
+        "x\u00b2 12a0 0", "a\u00a0b \u2003 c\x85d", "\u03a3\u03b1\u03a3. \u0130 \u212a", "", " ", None,
+    ] * 2
+    encoder, whole = packing.WordEncoder(content, most=4), Tokenizer.from_str(content)
+    for text in texts:
+        ids = np.frombuffer(next(encoder.encode(pa.array([text], pa.string()))), "<u4").tolist()
+        assert ids == whole.encode(text or "", add_special_tokens=False).ids, text
+
+
 def test_packing_keeps_every_token(spark):
     content = (Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json").read_text()
     tokenizer, length = Tokenizer.from_str(content), 512
