@@ -103,6 +103,17 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+@pytest.mark.parametrize("weights", [(1, 4), (3, 7), (6, 1)])
+def test_small_documents_make_up_for_a_huge_one(spark, weights):
+    rows = [("a", "w " * 100_000)] + [("a", "w " * (50 + k % 100)) for k in range(1000)] + [("b", "w " * 200)] * 1000
+    docs = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "doc_id long, source string, text string")
+    got = mixing.mix_sources(docs, weights).collect()
+    for source in "ab":
+        own = [r for r in got if r["document"].source == source]
+        assert all(0 <= r["copies"] <= 3 for r in own)
+        assert abs(sum(r["size"] * r["copies"] for r in own) - own[0]["target"]) <= 100
+
+
 def test_targets_stop_at_the_cap(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), (None, 1000)], "source string, source_size long")
     got = {r["source"]: r["target"] for r in mixing.source_targets(sizes, (5, 2, 1), 3).collect()}
