@@ -1,14 +1,16 @@
-"""An interpolated, modified Kneser-Ney language model of word pairs, counted by Spark.
+"""An interpolated, modified Kneser-Ney language model of any order, counted by Spark.
 
 The model is a set of sorted arrays in the shared folder, cut into shards: the hashes of all
-words with their counts; the hashes of all word pairs with theirs; and for every word what is
-needed after it (how often it leads a pair, and how many pairs it leads once, twice, more)
-and before it (how many different words it follows). Workers map the arrays into memory and
-look words and pairs up in sorted batches, so no worker loads the model.
-
-A pair's probability is its count less a discount, over the count of its first word; the mass
-freed by the discounts goes to the second word by the number of words it follows, and that in
-turn is smoothed with an even share for every word, unknown ones included.
+words with their counts, and for each length up to the order the hashes of all runs of so many
+words. Every run has its count and what is needed after it: how often it leads a longer run,
+and how many it leads once, twice, more. Workers map the arrays into memory and look runs up in
+sorted batches, so no worker loads the model.
+
+The probability of a word after a run is the count of both less a discount, over the count of
+the run; the mass freed by the discounts goes to the word after the run without its first word,
+and so on down to single words, which are smoothed with an even share for every word, unknown
+ones included. Only the longest runs, and those at the start of a text, count by how often they
+occur; the others count by the number of different words before them.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.shards import (
     BLOCKS, block_batch, blocks, pack, pack_sorted, shard_count, shard_of, sum_by_key, unpack, unpack_sorted,
 )
-from ledgerline.llm.storage import open_array, save_array, stored
+from ledgerline.llm.storage import open_array, save_array
 from ledgerline.llm.wordhash import Texts, mix, text_slices, word_hashes
 from ledgerline.sources.tables import shared_folder
 
@@ -32,6 +34,12 @@ from ledgerline.sources.tables import shared_folder
 END = np.uint64(0x5851F42D4C957F2D)
 #: Tokens held by a task before it sends their counts on.
 _HELD = 3_000_000
+#: The same for runs of words, which take more memory.
+_HELD_RUNS = 1_000_000
+#: Runs are hashed as polynomials of this, so that words can be taken off at both ends.
+_BASE = 0x9E3779B97F4A7C15
+#: Numbers of a run: its count, how often it leads, and how many runs it leads once, twice, more.
+_NUMBERS = 5
 
 
 def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -72,12 +80,19 @@ class Sorted:
         for shard in range(len(self.starts) - 1):
             at = positions[bounds[shard] : bounds[shard + 1]] - self.starts[shard]
             if len(at):
-                pieces.append(self._arrays(shard, part)[at].astype(np.int64))
+                stored = self._arrays(shard, part)[at]
+                values = stored.astype(np.int64, order="C")
+                if stored.dtype == np.uint8:
+                    width = values[0].size
+                    flat = np.flatnonzero(values == 255)
+                    places, large = self._arrays(shard, f"{part}_large")
+                    values.ravel()[flat] = large[np.searchsorted(places, at[flat // width] * width + flat % width)]
+                pieces.append(values)
         return np.concatenate(pieces)
 
     @staticmethod
     def _shape(part: str) -> tuple[int, ...]:
-        return (5,) if part == "stats" else ()
+        return (_NUMBERS - 1,) if part == "stats" else ()
 
 
 def _counted(docs: DataFrame, keys_of, shards: int) -> DataFrame:
@@ -111,15 +126,6 @@ def _merged(group: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:
     return group["shard"][0].as_py(), *sum_by_key(keys, counts)
 
 
-def _unmix(x: np.ndarray) -> np.ndarray:
-    """The number that ``mix`` turned into x."""
-    x = x ^ x >> np.uint64(31) ^ x >> np.uint64(62)
-    x = x * np.uint64(pow(0x94D049BB133111EB, -1, 1 << 64))
-    x = x ^ x >> np.uint64(27) ^ x >> np.uint64(54)
-    x = x * np.uint64(pow(0xBF58476D1CE4E5B9, -1, 1 << 64))
-    return x ^ x >> np.uint64(30) ^ x >> np.uint64(60)
-
-
 def discounts(of_count: np.ndarray) -> np.ndarray:
     """What to take off counts of 0, 1, 2, and 3 or more, from how many entries count 1 to 4.
 
@@ -134,74 +140,129 @@ def discounts(of_count: np.ndarray) -> np.ndarray:
     return np.clip(found, [0, 0.1, 0.1, 0.1], [0, 0.95, 1.9, 2.9])
 
 
+def _run_keys(hashes: list[np.ndarray]) -> np.ndarray:
+    """Hash of the runs whose first, second, ... words have these hashes."""
+    total = np.zeros(len(hashes[0]), np.uint64)
+    for word in hashes:
+        total = total * np.uint64(_BASE) + word
+    return total
+
+
+def _earlier(values: np.ndarray, starts: np.ndarray, back: int, start: int) -> np.ndarray:
+    """The value ``back`` tokens before each token; ``start`` where the text begins later."""
+    at = np.arange(len(values)) - back
+    inside = at >= np.repeat(starts[:-1], np.diff(starts))
+    return np.where(inside, values[np.maximum(at, 0)], values.dtype.type(start))
+
+
 @dataclass
-class PairModel:
+class LanguageModel:
     """Where the arrays lie, and the few numbers that hold for the whole corpus.
 
-    ``stats`` has five numbers per word: pairs it leads (with repeats), pairs it leads once,
-    twice, and more often, and different words it follows. The start of a text leads pairs
-    like a word; its position comes after the last word's.
+    ``runs`` and ``discounts`` have an entry for each length, from 1 to the order. The start of
+    a text leads runs like a word; its position comes after the last word's.
     """
 
     words: Sorted
-    pairs: Sorted
-    stats: Sorted
+    runs: list[Sorted]
+    discounts: list[np.ndarray]
     n_tokens: int
     n_words: int
     n_pairs: int
-    pair_discounts: np.ndarray
-    word_discounts: np.ndarray
     word_mass: float
 
-    def word_positions(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Position of every word (-1: unknown), its count, and its five numbers."""
-        distinct, where = np.unique(hashes, return_inverse=True)
-        at = self.words.find(distinct)
+    def _look_up(self, length: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Count of each run, and what is known of the runs it leads."""
+        table = self.runs[length - 1]
+        distinct, where = np.unique(keys, return_inverse=True)
+        at = table.find(distinct)
         order = np.argsort(at, kind="stable")
-        counts, stats = np.empty(len(at), np.int64), np.empty((len(at), 5), np.int64)
-        counts[order], stats[order] = self.words.get("counts", at[order]), self.stats.get("stats", at[order])
-        return at[where], counts[where], stats[where]
+        counts, stats = np.empty(len(at), np.int64), np.zeros((len(at), _NUMBERS - 1), np.int64)
+        counts[order] = table.get("counts", at[order])
+        if length < len(self.runs):
+            stats[order] = table.get("stats", at[order])
+        return counts[where], stats[where]
 
     def log_probabilities(self, hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """log10 of each token's probability, and its count in the corpus."""
-        at, counts, stats = self.word_positions(hashes)
-        follows = stats[:, 4]
-        even = 1 / (self.n_words + 1)
-        pairs = max(self.n_pairs, 1)
-        single = np.maximum(follows - self.word_discounts[np.minimum(follows, 3)], 0) / pairs + self.word_mass * even
+        distinct, where = np.unique(hashes, return_inverse=True)
+        at = self.words.find(distinct)
+        order = np.argsort(at, kind="stable")
+        counts = np.empty(len(at), np.int64)
+        counts[order] = self.words.get("counts", at[order])
+        token, start = mix(at)[where], mix(np.array([self.n_words]))
+        place = np.arange(len(token)) - np.repeat(starts[:-1], np.diff(starts))
+
+        follows, stats = self._look_up(1, token)
+        found = np.maximum(follows - self.discounts[0][np.minimum(follows, 3)], 0) / max(self.n_pairs, 1)
+        found += self.word_mass / (self.n_words + 1)
+        history = [token]
+        for length in range(2, len(self.runs) + 1):
+            leads = np.zeros_like(stats)
+            leads[1:] = stats[:-1]
+            # A run reaches back to the start of its text at most.
+            leads[place < length - 2] = 0
+            if length == 2:
+                leads[starts[:-1]] = self._look_up(1, start)[1]
+            history.insert(0, _earlier(token, starts, length - 1, start[0]))
+            seen, stats = self._look_up(length, _run_keys(history))
+            total = np.maximum(leads[:, 0], 1)
+            freed = np.where(leads[:, 0] > 0, leads[:, 1:] @ self.discounts[length - 1][1:] / total, 1.0)
+            seen = np.where(leads[:, 0] > 0, seen, 0)
+            found = np.maximum(seen - self.discounts[length - 1][np.minimum(seen, 3)], 0) / total + freed * found
+        return np.log10(found), counts[where]
+
+
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(sizes)])
 
-        before, leads = np.empty_like(at), np.empty_like(stats)
-        before[1:], leads[1:] = at[:-1], stats[:-1]
-        before[starts[:-1]] = self.n_words
-        leads[starts[:-1]] = self.stats.get("stats", np.array([self.n_words])) if self.n_tokens else 0
-        known = np.flatnonzero((before >= 0) & (at >= 0) & (leads[:, 0] > 0))
-        keys, where = np.unique(_pair_keys(before[known], at[known]), return_inverse=True)
-        found = self.pairs.find(keys)
-        seen = np.zeros(len(at), np.int64)
-        seen[known] = self.pairs.get("counts", np.sort(found))[np.argsort(np.argsort(found, kind="stable"))][where]
 
-        total = np.maximum(leads[:, 0], 1)
-        freed = np.where(leads[:, 0] > 0, leads[:, 1:4] @ self.pair_discounts[1:] / total, 1.0)
-        direct = np.maximum(seen - self.pair_discounts[np.minimum(seen, 3)], 0) / total
-        return np.log10(direct + freed * single), counts
+def _distinct_runs(words: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the distinct runs, ascending, their words, and their numbers added up."""
+    keys = _run_keys([mix(x) for x in words.T])
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], words[order[first]], np.add.reduceat(numbers[order], first)
 
 
-def _pair_keys(before: np.ndarray, at: np.ndarray) -> np.ndarray:
-    return mix(before.astype(np.uint64) << np.uint64(32) | at.astype(np.uint64))
+def _run_blocks(words: np.ndarray, numbers: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Blocks of runs. In word order they take half the room of their hashes."""
+    keys, words, numbers = _distinct_runs(words, numbers)
+    bounds = np.searchsorted(shard_of(keys, shards), np.arange(shards + 1))
+    rows = []
+    for shard in np.flatnonzero(np.diff(bounds)).tolist():
+        part = words[bounds[shard] : bounds[shard + 1]]
+        order = np.argsort(part[:, 0].astype(np.uint64) << np.uint64(32) | part[:, min(1, part.shape[1] - 1)])
+        columns = part[order].T.copy()
+        columns[0] = np.diff(columns[0], prepend=np.uint32(0))
+        rows.append((shard, pack(columns.ravel()), pack(numbers[bounds[shard] + order].T.ravel())))
+    return block_batch(rows)
 
 
-def _starts(rows: list, shards: int) -> np.ndarray:
-    sizes = np.zeros(shards, np.int64)
-    for row in rows:
-        sizes[row["shard"]] = row["size"]
-    return np.concatenate([[0], np.cumsum(sizes)])
+def _read_runs(group: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct runs in the blocks of a shard, as ``_distinct_runs`` gives them."""
+    words = [unpack(x, np.uint32).reshape(length, -1) for x in group["keys"].to_pylist()]
+    for columns in words:
+        np.cumsum(columns[0], dtype=np.uint32, out=columns[0])
+    numbers = [unpack(x, np.int64).reshape(_NUMBERS, -1) for x in group["values"].to_pylist()]
+    return _distinct_runs(np.concatenate(words, axis=1).T, np.concatenate(numbers, axis=1).T)
+
 
+def _save_small(folder: str, name: str, shard: int, values: np.ndarray) -> None:
+    """Store numbers that hardly ever reach 255 in a byte each, and the others beside them."""
+    large = np.flatnonzero(values >= 255)
+    save_array(folder, f"{name}-{shard}", np.minimum(values, 255).astype(np.uint8, order="C"))
+    save_array(folder, f"{name}_large-{shard}", np.stack([large, values.ravel()[large]]))
 
-def fit_language_model(docs: DataFrame) -> PairModel:
-    """Count the words and word pairs of all ``docs`` (doc_id, text) and store the model.
 
-    Holds corpora of up to 2**32 - 1 different words; pairs are bounded by the disk alone.
+def fit_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
+    """Count the runs of up to ``order`` words (2 at least) of all ``docs`` (doc_id, text).
+
+    Holds corpora of up to 2**32 - 1 different words; runs are bounded by the disk alone.
     """
+    if order < 2:
+        raise ValueError("order must be 2 or more")
     folder = shared_folder(docs.sparkSession, "language-model")
     shards = shard_count(docs)
 
@@ -213,73 +274,84 @@ def fit_language_model(docs: DataFrame) -> PairModel:
 
     counted = _counted(docs, lambda texts: tokens(texts)[0], shards)
     rows = counted.groupBy("shard").applyInArrow(save_words, "shard long, size long, total long").collect()
-    words = Sorted(folder, "words", _starts(rows, shards))
+    sizes = np.zeros(shards, np.int64)
+    for row in rows:
+        sizes[row["shard"]] = row["size"]
+    words = Sorted(folder, "words", _starts(sizes))
     n_tokens, n_words = sum(row["total"] for row in rows), int(words.starts[-1])
+    # Runs take more memory than words, so fewer go to a shard.
+    run_shards = shards * (order + 1)
 
-    def pairs_of(texts: Texts) -> np.ndarray:
-        hashes, starts = tokens(texts)
-        distinct, where = np.unique(hashes, return_inverse=True)
-        at = words.find(distinct)[where]
-        before = np.concatenate([[n_words], at[:-1]])
-        before[starts[:-1]] = n_words
-        return _pair_keys(before, at)
+    def longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The runs of ``order`` words that end at each token; the start fills up the first ones."""
+        held, size = [], 0
 
-    # Statistics go to ranges of word positions, the start of a text being one more position.
-    ranges = np.linspace(0, n_words + 1, shards + 1).astype(np.int64)
-    schema = f"{BLOCKS}, size long, once long, twice long, thrice long, four_times long"
+        def flush() -> pa.RecordBatch:
+            runs = np.concatenate(held)
+            numbers = np.zeros((len(runs), _NUMBERS), np.int64)
+            numbers[:, 0] = 1
+            return _run_blocks(runs, numbers, run_shards)
 
-    def save_pairs(group: pa.Table) -> pa.Table:
-        shard, keys, counts = _merged(group)
-        save_array(folder, f"pairs-keys-{shard}", keys)
-        save_array(folder, f"pairs-counts-{shard}", counts.astype(np.uint32) if counts.max() < 2**32 else counts)
-        both = _unmix(keys)
-        before, at = (both >> np.uint64(32)).astype(np.int64), (both & np.uint64(2**32 - 1)).astype(np.int64)
-        # The five numbers as (position, which, value).
-        found, total = sum_by_key(
-            np.concatenate([before * 5, before * 5 + np.minimum(counts, 3), at * 5 + 4]).astype(np.uint64),
-            np.concatenate([counts, np.ones(2 * len(keys), np.int64)]),
-        )
-        bounds = np.searchsorted(found, (ranges * 5).astype(np.uint64))
-        rows = [
-            (k, pack_sorted(found[bounds[k] : bounds[k + 1]]), pack(total[bounds[k] : bounds[k + 1]]))
-            for k in np.flatnonzero(np.diff(bounds)).tolist()
-        ]
-        table = pa.Table.from_batches([block_batch(rows)])
-        sizes = [len(keys), *(int((counts == n).sum()) for n in (1, 2, 3, 4))]
-        # The shard's own figures ride on a row of their own, without a block.
-        table = pa.concat_tables([table, pa.table({"shard": pa.array([-1 - shard], pa.int32()), "keys": pa.array([b""]), "values": pa.array([b""])})])
-        for name, value in zip(("size", "once", "twice", "thrice", "four_times"), sizes):
-            table = table.append_column(name, pa.array([None] * (table.num_rows - 1) + [value], pa.int64()))
-        return table
-
-    partial = stored(_counted(docs, pairs_of, shards).groupBy("shard").applyInArrow(save_pairs, schema), "pair-statistics")
-    rows = partial.where("shard < 0").select((-1 - F.col("shard")).alias("shard"), "size", "once", "twice", "thrice", "four_times").collect()
-    pairs = Sorted(folder, "pairs", _starts(rows, shards))
-    pair_discounts = discounts(np.array([[r["once"], r["twice"], r["thrice"], r["four_times"]] for r in rows] or [[0] * 4]).sum(0))
-
-    def save_stats(group: pa.Table) -> pa.Table:
-        shard, keys, values = _merged(group)
-        stats = np.zeros((ranges[shard + 1] - ranges[shard]) * 5, np.int64)
-        stats[keys.astype(np.int64) - ranges[shard] * 5] = values
-        stats = stats.reshape(-1, 5)
-        save_array(folder, f"stats-stats-{shard}", stats)
-        follows = [int((stats[:, 4] == n).sum()) for n in (1, 2, 3, 4)]
-        return pa.table({"shard": [shard], "follows": [follows], "more": [int((stats[:, 4] >= 3).sum())]})
-
-    rows = (
-        partial.where("shard >= 0").select("shard", "keys", "values").groupBy("shard")
-        .applyInArrow(save_stats, "shard long, follows array<long>, more long").collect()
-    )
-    follows = np.array([r["follows"] for r in rows] or [[0] * 4]).sum(0)
-    word_discounts, n_pairs = discounts(follows), int(pairs.starts[-1])
-    freed = follows[0] * word_discounts[1] + follows[1] * word_discounts[2] + sum(r["more"] for r in rows) * word_discounts[3]
-    return PairModel(
-        words, pairs, Sorted(folder, "stats", ranges), n_tokens, n_words, n_pairs,
-        pair_discounts, word_discounts, float(freed / n_pairs) if n_pairs else 1.0,
+        for batch in batches:
+            for texts in text_slices(batch):
+                hashes, starts = tokens(texts)
+                distinct, where = np.unique(hashes, return_inverse=True)
+                at = words.find(distinct)[where].astype(np.uint32)
+                held.append(np.stack([_earlier(at, starts, k, n_words) for k in range(order - 1, -1, -1)], axis=1))
+                size += len(at)
+                if size >= _HELD_RUNS:
+                    yield flush()
+                    held, size = [], 0
+        if size:
+            yield flush()
+
+    def save_runs(length: int):
+        def save(group: pa.Table) -> pa.Table:
+            """Store the runs of a shard, and send on what they mean for runs of one word less."""
+            shard = group["shard"][0].as_py()
+            keys, words, numbers = _read_runs(group, length)
+            # Runs with more than one start only carry the count of a shorter run.
+            real = np.ones(len(keys), bool) if length < 3 else words[:, 1] != n_words
+            counts, own = numbers[:, 0], numbers[real, 0]
+            save_array(folder, f"runs{length}-keys-{shard}", keys[real])
+            _save_small(folder, f"runs{length}-counts", shard, own)
+            if length < order:
+                _save_small(folder, f"runs{length}-stats", shard, numbers[real, 1:])
+            sizes = [len(own), *((own == n).sum() for n in (1, 2, 3, 4)), (own >= 3).sum()]
+            save_array(folder, f"runs{length}-sizes-{shard}", np.array(sizes))
+            if length == 1:
+                return pa.Table.from_batches([block_batch([])])
+            leads = np.stack([np.zeros_like(own), own, own == 1, own == 2, own >= 3], axis=1)
+            shorter = np.zeros_like(numbers)
+            shorter[:, 0] = 1 if length < 3 else np.where(words[:, 1] == n_words, counts, 1)
+            both = np.concatenate([words[real, :-1], words[:, 1:]]), np.concatenate([leads, shorter])
+            return pa.Table.from_batches([_run_blocks(*both, run_shards)])
+
+        return save
+
+    runs = docs.select("doc_id", "text").mapInArrow(longest, BLOCKS)
+    for length in range(order, 0, -1):
+        runs = runs.groupBy("shard").applyInArrow(save_runs(length), BLOCKS)
+    runs.collect()
+
+    def sizes_of(length: int, shard: int) -> np.ndarray:
+        try:
+            return np.array(open_array(folder, f"runs{length}-sizes-{shard}"))
+        except FileNotFoundError:
+            return np.zeros(6, np.int64)
+
+    sizes = [np.stack([sizes_of(length, shard) for shard in range(run_shards)]) for length in range(1, order + 1)]
+    tables = [Sorted(folder, f"runs{k + 1}", _starts(x[:, 0])) for k, x in enumerate(sizes)]
+    taken_off = [discounts(x[:, 1:5].sum(0)) for x in sizes]
+    follows = sizes[0].sum(0)
+    freed = follows[1] * taken_off[0][1] + follows[2] * taken_off[0][2] + follows[5] * taken_off[0][3]
+    n_pairs = int(tables[1].starts[-1])
+    return LanguageModel(
+        words, tables, taken_off, n_tokens, n_words, n_pairs, float(freed / n_pairs) if n_pairs else 1.0
     )
 
 
-def score_texts(text: Column, model: PairModel) -> Column:
+def score_texts(text: Column, model: LanguageModel) -> Column:
     """Score whole texts: a struct of score, base_score, n_tokens and n_known.
 
     ``score`` is log10 of the text's probability, its end included; perplexity is

@@ -156,33 +156,46 @@ def test_packing_keeps_every_token(spark):
     assert len(by_sequence) <= -(-sum(r.length for r in rows) // length) + 1
 
 
-def test_language_model(spark):
-    docs = documents(spark)
-    model = language_model.fit_language_model(docs.where("doc_id % 3 != 1"))
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model(spark, order):
+    every = [*texts(), None, "again and " * 400]
+    docs = documents(spark, every)
+    model = language_model.fit_language_model(docs.where("doc_id % 3 != 1"), order)
     got = docs.select("doc_id", language_model.score_texts(F.col("text"), model).alias("s")).select("doc_id", "s.*").collect()
-    rows = [[*(w.lower() for w in split(t)), None] for t in texts()]
+    rows = [[*(w.lower() for w in split(t)), None] for t in every]
     known = [r for k, r in enumerate(rows) if k % 3 != 1]
-    counts, pairs = Counter(w for r in known for w in r), Counter(p for r in known for p in zip(["start", *r], r))
-    leads, follows, kinds = Counter(), Counter(), defaultdict(Counter)
-    for (a, b), n in pairs.items():
-        leads[a] += n
-        follows[b] += 1
-        kinds[a][min(n, 3)] += 1
-    d, e = model.pair_discounts, model.word_discounts
-    freed = sum(e[min(n, 3)] for n in follows.values()) / len(pairs)
-
-    def probability(a, b):
-        single = max(follows[b] - e[min(follows[b], 3)], 0) / len(pairs) + freed / (len(counts) + 1)
-        if not leads[a]:
-            return single
-        left = sum(d[k] * n for k, n in kinds[a].items()) / leads[a]
-        return max(pairs[a, b] - d[min(pairs[a, b], 3)], 0) / leads[a] + left * single
-
-    assert sum(probability("start", w) for w in [*counts, "unknown"]) == pytest.approx(1)
+    counts = Counter(w for r in known for w in r)
+    occur = Counter(tuple(r[k : k + n]) for r in (["start", *r] for r in known) for n in range(2, order + 1) for k in range(len(r) - n + 1))
+    lefts = Counter(run[1:] for run in occur)
+    runs = {run: n if len(run) == order or run[0] == "start" else lefts[run] for run, n in occur.items()}
+    leads, kinds = Counter(), defaultdict(Counter)
+    for run, n in runs.items():
+        leads[run[:-1]] += n
+        kinds[run[:-1]][min(n, 3)] += 1
+    follows = {w: lefts[w,] for w in counts}
+    n_pairs = sum(len(run) == 2 for run in runs)
+    e = model.discounts[0]
+    freed = sum(e[min(n, 3)] for n in follows.values()) / n_pairs
+
+    def probability(before, b):
+        if not before:
+            n = follows.get(b, 0)
+            return max(n - e[min(n, 3)], 0) / n_pairs + freed / (len(counts) + 1)
+        shorter = probability(before[1:], b)
+        if not leads[before]:
+            return shorter
+        d, n = model.discounts[len(before)], runs.get((*before, b), 0)
+        left = sum(d[k] * n for k, n in kinds[before].items()) / leads[before]
+        return max(n - d[min(n, 3)], 0) / leads[before] + left * shorter
+
+    for before in (("start",), ("start", *known[3])[: order - 1], tuple(known[3][: order - 1])):
+        assert sum(probability(before, w) for w in [*counts, "unknown"]) == pytest.approx(1)
     total = sum(counts.values()) + len(counts) + 1
     for r in got:
         own = rows[r.doc_id]
-        assert r.score == pytest.approx(sum(math.log10(probability(a, b)) for a, b in zip(["start", *own], own)))
+        padded = ["start", *own]
+        each = [probability(tuple(padded[max(0, k - order + 1) : k]), padded[k]) for k in range(1, len(padded))]
+        assert r.score == pytest.approx(sum(map(math.log10, each)))
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / total) for w in own))
         assert (r.n_tokens, r.n_known) == (len(own), sum(counts[w] > 0 for w in own))
 
