@@ -28,7 +28,7 @@ from ledgerline.llm.storage import IdSet, open_array, save_array, stored
 from ledgerline.llm.wordhash import NO_ID, Texts, mix, text_slices, window_hashes, word_hashes
 from ledgerline.sources.tables import shared_folder
 
-#: Size bands end at powers of this.
+#: Size bands end at powers of this, or of more where less similar sets are to link.
 _BAND = 1.4
 #: Second-level partitions per group, of which one may differ.
 PARTS = 3
@@ -76,7 +76,9 @@ def signatures(sets: Sets, similarity: Fraction) -> tuple[np.ndarray, np.ndarray
     """
     size = sets.sizes()
     # Band b holds sizes up to limits[b]; a set also goes to the next band if it can reach it.
-    limits = np.floor(_BAND ** np.arange(1, 80)).astype(np.int64)
+    # Similar sets differ in size by 1 / similarity at most, so they are never two bands apart.
+    growth = max(_BAND, float(1 / similarity))
+    limits = np.floor(growth ** np.arange(1, 3 + int(26 / np.log(growth)))).astype(np.int64)
     band = np.searchsorted(limits, size)
     filled = np.flatnonzero(size)
     reach = filled[size[filled] * similarity.denominator > limits[band[filled]] * similarity.numerator]

@@ -40,6 +40,16 @@ def test_near_duplicates(spark, width, similarity):
     assert got == {k: (len(s), part[k]) for k, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("similarity", [Fraction(1, 2), Fraction(3, 10), Fraction(2, 3)])
+def test_a_set_shares_a_signature_with_a_part_of_it(similarity):
+    for size in range(1, 60):
+        whole = int(size / similarity)
+        items = np.arange(1, whole + 1, dtype=np.uint64)
+        sets = jaccard.Sets(np.arange(2), np.array([0, size, size + whole]), np.concatenate([items[:size], items]))
+        keys, row = jaccard.signatures(sets, similarity)
+        assert np.intersect1d(keys[row == 0], keys[row == 1]).size, size
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = documents(spark)
     kept = jaccard.without_near_duplicates(docs)
