@@ -2,7 +2,7 @@
 
 The distinct lines of the corpus are hashed and counted once. Each shard of the line hashes
 then gets a minimal perfect hash: a few bits per line that give every line its own position
-in compact arrays (a fingerprint, the number of documents, the last document). Documents
+in compact arrays (a fingerprint, whether enough documents have it, the last document). Documents
 look their lines up in these arrays, which workers map into memory from the shared folder;
 no line is joined back to its documents, however often it occurs.
 """
@@ -79,7 +79,7 @@ class PerfectHash:
         return found
 
 
-_PARTS = ("bits", "ranks", "starts", "prints", "counts", "last")
+_PARTS = ("bits", "ranks", "starts", "prints", "common", "last")
 
 
 class LineIndex:
@@ -90,10 +90,10 @@ class LineIndex:
         self._open: dict[int, tuple[PerfectHash, np.ndarray, np.ndarray, np.ndarray]] = {}
 
     @staticmethod
-    def save(folder: str, shard: int, keys: np.ndarray, counts: np.ndarray, last: np.ndarray) -> None:
+    def save(folder: str, shard: int, keys: np.ndarray, common: np.ndarray, last: np.ndarray) -> None:
         index = PerfectHash.build(keys)
         order = index.find(keys)
-        arrays = [(keys >> np.uint64(32)).astype(np.uint32), counts, last]
+        arrays = [(keys >> np.uint64(32)).astype(np.uint32), common, last]
         for a, values in enumerate(arrays):
             arrays[a] = np.empty_like(values)
             arrays[a][order] = values
@@ -101,23 +101,23 @@ class LineIndex:
             save_array(folder, f"{shard}-{part}", array)
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each line hash: in how many documents it is (up to 255), and the last of them."""
-        counts, last = np.zeros(len(keys), np.uint8), np.zeros(len(keys), np.int64)
+        """For each line hash: whether enough documents have it, and the last of them."""
+        common, last = np.zeros(len(keys), bool), np.zeros(len(keys), np.int64)
         shard_of = keys % np.uint64(self.shards)
         for shard in np.unique(shard_of).tolist():
             if shard not in self._open:
                 bits, ranks, starts, *arrays = (open_array(self.folder, f"{shard}-{p}") for p in _PARTS)
                 self._open[shard] = PerfectHash(bits, ranks, starts), *arrays
-            index, prints, n_docs, last_doc = self._open[shard]
+            index, prints, is_common, last_doc = self._open[shard]
             rows = np.flatnonzero(shard_of == shard)
             at = index.find(keys[rows])
             known = (at >= 0) & (prints[at] == keys[rows] >> np.uint64(32))
-            counts[rows[known]], last[rows[known]] = n_docs[at[known]], last_doc[at[known]]
-        return counts, last
+            common[rows[known]], last[rows[known]] = is_common[at[known]], last_doc[at[known]]
+        return common, last
 
 
-def build_line_index(docs: DataFrame, min_chars: int) -> LineIndex:
-    """Count the documents of every distinct line of ``docs`` (doc_id, text) and index them."""
+def build_line_index(docs: DataFrame, min_chars: int, min_docs: int) -> LineIndex:
+    """Index every distinct line of ``docs`` (doc_id, text) by whether ``min_docs`` documents have it."""
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,7 +136,7 @@ def build_line_index(docs: DataFrame, min_chars: int) -> LineIndex:
     counted = stored(
         found.distinct()
         .groupBy("line")
-        .agg(F.least(F.count("*"), F.lit(255)).alias("n_docs"), F.max("doc_id").alias("last")),
+        .agg((F.count("*") >= min_docs).alias("common"), F.max("doc_id").alias("last")),
         "line-counts",
     )
     shards = counted.count() // SHARD_KEYS + 1
@@ -146,7 +146,7 @@ def build_line_index(docs: DataFrame, min_chars: int) -> LineIndex:
         keys = group["line"].to_numpy().view(np.uint64)
         shard = int(keys[0] % np.uint64(shards))
         last = group["last"].fill_null(-(1 << 63)).to_numpy()
-        LineIndex.save(folder, shard, keys, group["n_docs"].to_numpy().astype(np.uint8), last)
+        LineIndex.save(folder, shard, keys, group["common"].to_numpy(), last)
         return pa.table({"shard": [shard], "lines": [len(keys)]})
 
     # The unsigned remainder, so that tasks and lookups agree on the shard.
@@ -162,7 +162,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
     equal if they agree after stripping space and \\t \\n \\v \\f \\r at both ends and reading A-Z
     as a-z. A line of at least ``min_chars`` characters found in at least ``min_docs``
     documents goes from all of them except the one with the largest doc_id, which keeps all
-    its copies. ``min_docs`` is at most 255.
+    its copies.
 
     Returns one row per document: ``document`` (a struct of all its columns, so no name can
     clash), ``kept_text``, ``n_lines`` before dropping and ``n_dropped``. A NULL or empty
@@ -170,7 +170,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
     document; a NULL doc_id is one more, smaller than any other. An empty table gives an
     empty result.
     """
-    index = build_line_index(docs, min_chars)
+    index = build_line_index(docs, min_chars, min_docs)
     kept_type = "struct<kept_text:string,n_lines:long,n_dropped:long>"
 
     @F.arrow_udf(kept_type)
@@ -182,9 +182,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
             hashes = [line_hash(line, min_chars) for lines in split for line in lines]
             n_lines = np.array([len(x) for x in split], np.int64)
             long = np.flatnonzero([h is not None for h in hashes])
-            counts, last = index.find(np.array([hashes[i] for i in long], np.uint64))
+            common, last = index.find(np.array([hashes[i] for i in long], np.uint64))
             dropped = np.zeros(len(hashes), bool)
-            dropped[long] = (counts >= min_docs) & (last != np.repeat(ids, n_lines)[long])
+            dropped[long] = common & (last != np.repeat(ids, n_lines)[long])
             ends = np.cumsum(n_lines)
             n_dropped = np.diff(np.concatenate([[0], np.cumsum(dropped)])[np.concatenate([[0], ends])])
             for d in np.flatnonzero(n_dropped):

@@ -87,6 +87,13 @@ def test_repeated_lines(spark):
         assert got[doc]["document"].score == "kept"
 
 
+def test_lines_of_very_many_documents(spark):
+    often, less = "This line is in three hundred of the documents", "This line is in one document less than that"
+    docs = documents(spark, [often] + [f"{often}\n{less}"] * 299)
+    got = {r["document"].doc_id: r.kept_text for r in line_dedup.drop_repeated_lines(docs, min_docs=300).collect()}
+    assert got == {0: "", **{k: less for k in range(1, 299)}, 299: f"{often}\n{less}"}
+
+
 def test_perfect_hash_numbers_every_key_once():
     keys = np.unique(np.random.default_rng(1).integers(0, 2**63, 5000).astype(np.uint64))
     assert sorted(line_dedup.PerfectHash.build(keys).find(keys).tolist()) == list(range(len(keys)))
