@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.collocations import collocations
 from ledgerline.llm.jaccard import near_duplicates
 from ledgerline.llm.language_model import fit_language_model, score_texts
 from ledgerline.llm.line_dedup import drop_repeated_lines
@@ -16,6 +17,7 @@ from ledgerline.llm.neighbours import nearest
 from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.quality import fit_quality_model, score_quality
 from ledgerline.llm.repeated_text import remove_repeated_text
+from ledgerline.llm.simhash import near_fingerprints
 from ledgerline.sources.tables import read_table
 
 #: Texts scoring below this are rejected.
@@ -97,3 +99,15 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", "held_out", "scores.n_tokens", "scores.n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"),
         "scores.base_score", "scores.score",
     )
+
+
+def similar_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """SimHash of every document, and the component of those within three bits of each other."""
+    found = near_fingerprints(read_table(spark, tables, "documents").select("doc_id", "text"))
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return found.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def common_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, tables, "documents").select("lang", "text"))
