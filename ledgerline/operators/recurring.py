@@ -186,6 +186,15 @@ def subscription_tracker(
     return recurring_from_medians(expenses, med, tolerance, min_months)
 
 
+def subscriptions_from_charges(
+    charges: DataFrame, tolerance: Decimal = Decimal("0.02"), min_months: int = 3
+) -> DataFrame:
+    """Recurring merchants from (merchant, amount_eur, date) groups of ``n`` charges each."""
+    counts = charges.groupBy("merchant", "amount_eur").agg(F.sum("n").alias("c"))
+    med = exact_median(counts).select("merchant", F.col("median").alias("m"))
+    return recurring_from_medians(charges, med, tolerance, min_months)
+
+
 def approx_subscription_tracker(
     curated: DataFrame,
     tolerance: Decimal = Decimal("0.02"),

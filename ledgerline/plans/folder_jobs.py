@@ -27,6 +27,7 @@ from ledgerline.operators import recurring as R
 from ledgerline.operators import reports as G
 from ledgerline.operators import validation as V
 from ledgerline.operators import views as W
+from ledgerline.plans import incremental as IN
 from ledgerline.plans import ingest as I
 from ledgerline.plans import refresh as RF
 from ledgerline.plans.export import export_report
@@ -471,62 +472,59 @@ def report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Incremental merges.
 
 
-def _merged(spark, tables_dir, name: str):
-    """Warehouse, initial state (rows loaded before the cut-off) and the merge of the rest."""
-    from ledgerline.operators.incremental import Merge, state_from_raw
-
+def _split_by_cutoff(spark, tables_dir) -> tuple[DataFrame, DataFrame]:
+    """Raw rows loaded before the cut-off, and those loaded since."""
     raw = _read(spark, tables_dir, "raw_txn")
-    rates = _read(spark, tables_dir, "fx_rates")
-    cut = F.lit(RUN.cutoff).cast("timestamp")
-    wh = _warehouse(spark, name)
-    wh.overwrite("curated_state", state_from_raw(raw.where(F.col("_ingested_at") < cut), rates))
-    state = wh.read("curated_state")
-    return wh, state, Merge(state, raw.where(F.col("_ingested_at") >= cut), rates)
+    later = F.col("_ingested_at") >= F.lit(RUN.cutoff).cast("timestamp")
+    return raw.where(~later), raw.where(later)
+
+
+def _merged_report(spark, tables_dir, name: str, build, update) -> DataFrame:
+    """A report built from the rows before the cut-off and updated with the later ones."""
+    wh = _warehouse(spark, f"incremental-{name}")
+    state = IN.curated_state(wh, _read(spark, tables_dir, "fx_rates"))
+    earlier, later = _split_by_cutoff(spark, tables_dir)
+    state.build(earlier)
+    build(wh, state.table.read())
+    if merge := state.merge(later):
+        update(wh, merge.changed)
+        merge.commit()
+    return RF.read_layer_table(wh, name)
 
 
 def incremental_curate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the curated table from rows before the cut-off, then merge the later rows."""
-    from ledgerline.operators.incremental import curated_view
-
-    wh, _, merge = _merged(spark, tables_dir, "incremental-curate")
-    wh.overwrite("curated_state", merge.state)
-    return curated_view(wh.read("curated_state"))
+    state = IN.curated_state(_warehouse(spark, "incremental-curate"), _read(spark, tables_dir, "fx_rates"))
+    earlier, later = _split_by_cutoff(spark, tables_dir)
+    state.build(earlier)
+    if merge := state.merge(later):
+        merge.commit()
+    return state.table.read().select(*C.CURATED_COLUMNS)
 
 
 def incremental_monthly_burn(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Update the stored burn report after merging the rows from the cut-off on."""
-    from ledgerline.operators.incremental import curated_view, update_monthly_burn
-
-    wh, state, merge = _merged(spark, tables_dir, "incremental-burn")
-    wh.overwrite("fct_monthly_burn", G.monthly_burn(curated_view(state)))
-    updated = update_monthly_burn(wh.read("fct_monthly_burn"), merge)
-    wh.overwrite("fct_monthly_burn", updated)
-    wh.overwrite("curated_state", merge.state)
-    return wh.read("fct_monthly_burn")
+    return _merged_report(spark, tables_dir, IN.BURN, IN.build_burn, IN.update_burn)
 
 
 def incremental_income_vs_expense(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Update the stored cash-flow report after merging the rows from the cut-off on."""
-    from ledgerline.operators.incremental import curated_view, update_income_vs_expense
-
-    wh, state, merge = _merged(spark, tables_dir, "incremental-cash-flow")
-    wh.overwrite("fct_income_vs_expense", G.income_vs_expense(curated_view(state)))
-    updated = update_income_vs_expense(wh.read("fct_income_vs_expense"), merge)
-    wh.overwrite("fct_income_vs_expense", updated)
-    wh.overwrite("curated_state", merge.state)
-    return wh.read("fct_income_vs_expense")
+    return _merged_report(spark, tables_dir, IN.CASH_FLOW, IN.build_cash_flow, IN.update_cash_flow)
 
 
 def incremental_subscription_tracker(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Update the stored subscription report after merging the rows from the cut-off on."""
-    from ledgerline.operators.incremental import curated_view, update_subscription_tracker
-
-    wh, state, merge = _merged(spark, tables_dir, "incremental-subscriptions")
-    wh.overwrite("dim_subscription_tracker", R.subscription_tracker(curated_view(state)))
-    updated = update_subscription_tracker(wh.read("dim_subscription_tracker"), merge)
-    wh.overwrite("dim_subscription_tracker", updated)
-    wh.overwrite("curated_state", merge.state)
-    return wh.read("dim_subscription_tracker")
+    return _merged_report(spark, tables_dir, IN.SUBSCRIPTIONS, IN.build_subscriptions, IN.update_subscriptions)
+
+
+def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh with quarantine up to the cut-off, then bring all tables up to date with the later rows."""
+    refresh = IN.IncrementalRefresh(
+        _warehouse(spark, "incremental-refresh"), _read(spark, tables_dir, "fx_rates"), _read(spark, tables_dir, "raw_budgets")
+    )
+    earlier, later = _split_by_cutoff(spark, tables_dir)
+    refresh.build(earlier)
+    return refresh.update(later)
 
 
 # Streams over the folder's append-only tables.

@@ -109,13 +109,9 @@ def gated_refresh(
 def judged_rows(
     warehouse: Warehouse, raw: DataFrame, rates: DataFrame, raw_budgets: DataFrame, tag: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Curated transactions and budgets with the checks each row fails, stored once.
-
-    Uniqueness needs the curated rows twice, so they are written before they are judged.
-    """
+    """Curated transactions and budgets with the checks each row fails, stored once."""
     budgets = raw_budgets.withColumn("_raw", F.struct("category", "monthly_budget_eur"))
-    warehouse.overwrite("curated_with_raw", state_from_raw(raw, rates), tag)
-    warehouse.overwrite("judged_transactions", with_failures(warehouse.read("curated_with_raw"), TRANSACTION_CHECKS), tag)
+    warehouse.overwrite("judged_transactions", with_failures(state_from_raw(raw, rates), TRANSACTION_CHECKS), tag)
     warehouse.overwrite("judged_budgets", with_failures(curate_budgets(budgets, ("_raw",)), BUDGET_CHECKS), tag)
     return warehouse.read("judged_transactions"), warehouse.read("judged_budgets")
 

@@ -56,6 +56,11 @@ def shared_folder(spark: SparkSession, prefix: str) -> str:
     return f"{base.rstrip('/')}/{prefix}-{uuid.uuid4().hex[:12]}"
 
 
+def parsed_schema(schema: str) -> T.StructType:
+    """A schema from the JSON that ``StructType.json`` gives."""
+    return T.StructType.fromJson(json.loads(schema))
+
+
 @dataclass(frozen=True)
 class Commit:
     seq: int
@@ -133,13 +138,16 @@ class Warehouse:
         frames = []
         if seeded:
             frames.append(self.spark.read.parquet(self.seeds[name]))
+        # One scan per schema, however many appends the table has seen.
+        folders: dict[str, list[str]] = {}
         for c in live:
-            s = T.StructType.fromJson(json.loads(c.schema))
-            frames.append(self.spark.read.schema(s).parquet(c.folder))
+            if c.folder:
+                folders.setdefault(c.schema, []).append(c.folder)
+        frames += [self.spark.read.schema(parsed_schema(s)).parquet(*paths) for s, paths in folders.items()]
         if not frames:
-            if schema is None:
+            if schema is None and not live:
                 raise AnalysisException(f"table {name} has no content")
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema or parsed_schema(live[-1].schema))
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
@@ -155,6 +163,9 @@ class Warehouse:
             folder
         )
         rows = int(written.get["rows"])
+        if mode == "append" and not rows:
+            # The log records that the step is done; readers have nothing to look for.
+            folder = ""
         entry = [
             (seq, folder, mode, rows, tag, df.schema.json(), dt.datetime.now(dt.timezone.utc))
         ]
@@ -169,13 +180,16 @@ class Warehouse:
         return self._write(name, df, "overwrite", tag)
 
     def append(self, name: str, df: DataFrame, tag: str | None = None) -> int:
-        """Add the rows of ``df`` to ``name`` atomically; returns the number appended."""
+        """Add the rows of ``df`` to ``name`` atomically; returns the number appended.
+
+        Without rows only the log entry is written, so a rerun knows that the step is done.
+        """
         return self._write(name, df, "append", tag)
 
     def rows_of(self, name: str, tag: str) -> DataFrame | None:
         """The rows written by the committed write carrying ``tag``, if any."""
         for c in self.commits(name):
             if c.tag == tag:
-                s = T.StructType.fromJson(json.loads(c.schema))
-                return self.spark.read.schema(s).parquet(c.folder)
+                s = parsed_schema(c.schema)
+                return self.spark.read.schema(s).parquet(c.folder) if c.folder else self.spark.createDataFrame([], s)
         return None
