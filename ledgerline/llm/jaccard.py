@@ -67,12 +67,37 @@ def shingle_sets(texts: Texts, width: int) -> Sets:
     return Sets(texts.ids, np.searchsorted(row[new], np.arange(len(texts.ids) + 1)), items[new])
 
 
+#: Sets that may have no more elements of their own than this are signed by what is left without some.
+_FEW = 2
+
+
+def _left_out(sums: np.ndarray, sizes: np.ndarray, values: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each set's sum without none, one or two of its values, but never without all: row and sum.
+
+    ``most`` says how many may be left out. ``values`` holds the sets' values one after another.
+    """
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    end = np.cumsum(sizes)
+    one = np.flatnonzero((most[row] >= 1) & (sizes[row] > 1))
+    first = np.flatnonzero((most[row] >= 2) & (sizes[row] > 2))
+    later = end[row[first]] - first - 1
+    second = np.repeat(first + 1 - (np.cumsum(later) - later), later) + np.arange(later.sum())
+    first = np.repeat(first, later)
+    rows = np.concatenate([np.arange(len(sizes)), row[one], row[first]])
+    gone = np.concatenate([np.zeros(len(sizes), np.uint64), values[one], values[first] + values[second]])
+    return rows, sums[rows] - gone
+
+
 def signatures(sets: Sets, similarity: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures and the row of each; sets as similar as asked share one at least.
+    """Signatures and the row of each; different sets as similar as asked share one at least.
 
     Within a size band the number of differing elements is bounded, and with it the number of
     groups needed. Empty choices would be shared by unlike sets. So there are some groups to
     spare: a set with no more empty ones than that leaves them out without losing a link.
+
+    In small sets every element is a part of its own. Similar ones have all but one or two of
+    their elements in common, so they are signed without each choice of those. Where no element
+    may differ, only equal sets are similar, and those need no signature.
     """
     size = sets.sizes()
     # Band b holds sizes up to limits[b]; a set also goes to the next band if it can reach it.
@@ -83,6 +108,15 @@ def signatures(sets: Sets, similarity: Fraction) -> tuple[np.ndarray, np.ndarray
     filled = np.flatnonzero(size)
     reach = filled[size[filled] * similarity.denominator > limits[band[filled]] * similarity.numerator]
     row, band = np.concatenate([filled, reach]), np.concatenate([band[filled], band[reach] + 1])
+    own = limits[band] * (similarity.denominator - similarity.numerator) // similarity.denominator
+    small = np.flatnonzero((own > 0) & (own <= _FEW))
+    n = size[row[small]]
+    ends = np.cumsum(n)
+    values = mix(sets.items[np.repeat(sets.starts[row[small]] - (ends - n), n) + np.arange(n.sum())])
+    totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
+    few, left = _left_out(totals[ends] - totals[ends - n], n, values, own[small])
+    few_keys, few_rows = mix(left + mix(band[small][few].astype(np.uint64))), row[small][few]
+    row, band = row[own > _FEW], band[own > _FEW]
     differ = limits[band] * 2 * (similarity.denominator - similarity.numerator) // (similarity.denominator + similarity.numerator)
     spare = np.where(differ > 3, 4 + differ // 32, 0)
     groups = differ // 2 + 1 + spare
@@ -101,7 +135,8 @@ def signatures(sets: Sets, similarity: Fraction) -> tuple[np.ndarray, np.ndarray
     keep = (counts > 0) | (empties[owner] > spare[owner])[:, None]
     place = (np.arange(len(owner)) - np.repeat(np.cumsum(groups) - groups, groups)) * PARTS
     place = place[:, None] + np.arange(PARTS) + (band[owner] << 40)[:, None]
-    return mix(sums + mix(place.astype(np.uint64)))[keep], np.broadcast_to(row[owner][:, None], keep.shape)[keep]
+    keys, rows = mix(sums + mix(place.astype(np.uint64)))[keep], np.broadcast_to(row[owner][:, None], keep.shape)[keep]
+    return np.concatenate([few_keys, keys]), np.concatenate([few_rows, rows])
 
 
 def _set_names(docs: DataFrame, width: int) -> DataFrame:
@@ -119,9 +154,14 @@ def _set_names(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(measure, "doc_id long, n_shingles long, name long")
 
 
-def _candidates(docs: DataFrame, width: int, similarity: Fraction) -> DataFrame:
-    """Sets that share signatures, as (hub, name) rows: those gathered around the same hub."""
+def _candidates(docs: DataFrame, measured: DataFrame, width: int, similarity: Fraction) -> DataFrame:
+    """Sets that share signatures, as (hub, name) rows: those gathered around the same hub.
+
+    Of documents with equal sets only the one with the least doc_id is signed.
+    """
     shards = shard_count(docs)
+    firsts = measured.groupBy("name").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+    copies = IdSet.save(measured.where("doc_id is not null").select("doc_id").join(firsts, "doc_id", "left_anti").distinct())
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -129,6 +169,8 @@ def _candidates(docs: DataFrame, width: int, similarity: Fraction) -> DataFrame:
             for texts in text_slices(batch):
                 sets = shingle_sets(texts, width)
                 keys, row = signatures(sets, similarity)
+                first = ~copies.has(texts.ids)[row]
+                keys, row = keys[first], row[first]
                 held.append((keys, sets.names()[row].view(np.int64)))
                 size += len(keys)
                 if size >= 500_000:
@@ -404,7 +446,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: Fraction = Frac
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     measured = stored(_set_names(docs, width), "set-names")
-    candidates = _candidates(docs, width, similarity)
+    candidates = _candidates(docs, measured, width, similarity)
     roots = connected(_links(docs, measured, candidates, width, similarity))
     named = measured.join(roots, "name", "left").withColumn(
         "root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "name"))

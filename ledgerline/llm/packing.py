@@ -15,6 +15,7 @@ import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from ledgerline.llm.storage import stored
 
 #: Id put after every document.
 END = 1
+#: Words that a worker remembers from task to task.
+KEPT = 50_000
 #: Most pieces numbered in one task.
 RANKED = 200_000
 
@@ -99,6 +102,14 @@ class WordEncoder(dict):
                 self.ends[end] = self._ids(end)
             self[word] = self[core] + self.ends[end]
 
+    def shrink(self) -> None:
+        """Forget all words but the first ones met, which are the common ones for the most part."""
+        first = list(islice(self.items(), KEPT))
+        self.before = {}
+        self.ends.clear()
+        self.clear()
+        self.update(first)
+
     def _words(self, text: pa.Scalar) -> list[bytes]:
         data = text.as_buffer().to_pybytes() if text.is_valid else b""
         return (data if self.SPECIAL in data else data.lower()).split()
@@ -139,6 +150,7 @@ def pieces(docs: DataFrame, tokenizer: str, length: int) -> DataFrame:
             yield pa.record_batch(
                 [pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "row", "piece", "start", "length", "ids_crc32"]
             )
+        encoder.shrink()
 
     return docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text").mapInArrow(
         cut, "doc_id long, row long, piece int, start long, length long, ids_crc32 long"

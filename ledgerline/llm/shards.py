@@ -76,14 +76,19 @@ def sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
 def named_blocks(found: list[tuple[np.ndarray, np.ndarray]], shards: int) -> pa.RecordBatch:
     """Blocks of (keys, ids) in any order, where few ids have many keys.
 
-    Each block has the list of all ids once, and a number in it for each key.
+    Each block lists the ids it uses once, and has a number in that list for each key.
     """
     keys, ids = (np.concatenate(x) for x in zip(*found))
     order = np.argsort(keys)
-    ids, index = np.unique(ids, return_inverse=True)
-    names = pack_sorted(ids)
-    rows = blocks(keys[order], index[order].astype(np.uint32), shards)
-    return block_batch((s, k, len(names).to_bytes(8, "little") + names + v) for s, k, v in rows)
+    keys, ids = keys[order], ids[order]
+    bounds = np.searchsorted(shard_of(keys, shards), np.arange(shards + 1))
+    rows = []
+    for shard in np.flatnonzero(np.diff(bounds)).tolist():
+        part = slice(bounds[shard], bounds[shard + 1])
+        own, index = np.unique(ids[part], return_inverse=True)
+        names = pack_sorted(own)
+        rows.append((shard, pack_sorted(keys[part]), len(names).to_bytes(8, "little") + names + pack(index.astype(np.uint32))))
+    return block_batch(rows)
 
 
 def read_named_blocks(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerline.llm import fingerprint as fp
-from ledgerline.llm import jaccard, language_model, line_dedup, mixing, packing, quality, repeated_text
+from ledgerline.llm import jaccard, language_model, line_dedup, mixing, packing, quality, repeated_text, shards
 from tests.llm.rows import documents, texts, words
 
 
@@ -47,7 +47,24 @@ def test_a_set_shares_a_signature_with_a_part_of_it(similarity):
         items = np.arange(1, whole + 1, dtype=np.uint64)
         sets = jaccard.Sets(np.arange(2), np.array([0, size, size + whole]), np.concatenate([items[:size], items]))
         keys, row = jaccard.signatures(sets, similarity)
-        assert np.intersect1d(keys[row == 0], keys[row == 1]).size, size
+        # Equal sets are known by their name and need no signature.
+        assert whole == size or np.intersect1d(keys[row == 0], keys[row == 1]).size, size
+
+
+@pytest.mark.parametrize("size", [1, 4, 6, 8, 10])
+def test_unlike_short_texts_share_no_signature(size):
+    items = np.sort(np.random.default_rng(size).integers(0, 1 << 63, (20_000, size), dtype=np.uint64), axis=1)
+    sets = jaccard.Sets(np.arange(20_000), np.arange(20_001) * size, items.ravel())
+    keys, row = jaccard.signatures(sets, Fraction(8, 10))
+    _, sharing = np.unique(np.unique(np.stack([keys, row.astype(np.uint64)]), axis=1)[0], return_counts=True)
+    assert sharing.max(initial=0) <= 2
+
+
+def test_blocks_of_many_shards_take_little_more_room():
+    random_ = np.random.default_rng(1)
+    found = [(random_.integers(0, 1 << 63, 500_000, dtype=np.uint64), random_.integers(0, 1 << 62, 5000).repeat(100))]
+    few, many = (sum(map(len, shards.named_blocks(found, n)["values"].to_pylist())) for n in (30, 1800))
+    assert many < 3.5 * few
 
 
 def test_one_document_of_each_group_stays(spark):
