@@ -150,7 +150,9 @@ def pieces(docs: DataFrame, tokenizer: str, length: int) -> DataFrame:
             yield pa.record_batch(
                 [pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "row", "piece", "start", "length", "ids_crc32"]
             )
+        # The worker lives on for later stages, and Arrow keeps what the batches took.
         encoder.shrink()
+        pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text").mapInArrow(
         cut, "doc_id long, row long, piece int, start long, length long, ids_crc32 long"

@@ -91,6 +91,8 @@ def text_slices(batch: pa.RecordBatch, most: int = 1 << 20) -> Iterator[Texts]:
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + most, "right")) - 1)
         yield Texts(ids[row:end], data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])
         row = end
+    # Workers live on for later stages, and Arrow keeps what earlier batches took.
+    pa.default_memory_pool().release_unused()
 
 
 def _blocks(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
