@@ -94,24 +94,31 @@ def trimmed_id_collisions(raw: DataFrame) -> DataFrame:
     )
 
 
+def load_states(raw: DataFrame) -> DataFrame:
+    """The row ``w`` that the dedupe would keep of each id and load, and whether it starts a version.
+
+    A state with the same input columns as the one before starts none; a value that returns
+    later does.
+    """
+    states = raw.where(has_key(raw)).groupBy("transaction_id", "_ingested_at").agg(F.max(_winner_struct()).alias("w"))
+    in_time = Window.partitionBy("transaction_id").orderBy("_ingested_at")
+    content = F.struct(*[F.col(f"w.{c}").alias(c) for c in INPUT_COLUMNS])
+    before = states.withColumn("content", content).withColumn("before", F.lag("content").over(in_time))
+    return before.select("transaction_id", "_ingested_at", "w", (~F.col("content").eqNullSafe(F.col("before"))).alias("starts"))
+
+
 def transaction_history(raw: DataFrame) -> DataFrame:
     """Every version of each transaction, with the time from and until which it was current.
 
-    At each load time an id's state is the row the dedupe would keep of that load. A state
-    with the same input columns as the one before starts no version; a value that returns
-    later does. ``valid_to`` is NULL for the current version.
+    At each load time an id's state is the row the dedupe would keep of that load. ``valid_to``
+    is NULL for the current version.
     """
-    states = raw.where(has_key(raw)).groupBy("transaction_id", "_ingested_at").agg(F.max(_winner_struct()).alias("w"))
     in_time = Window.partitionBy("transaction_id").orderBy("_ingested_at")
-    content = [c for c in INPUT_COLUMNS if c != "transaction_id"]
-    now = F.struct(*[F.col(f"w.{c}").alias(c) for c in content])
-    versions = states.select("transaction_id", "_ingested_at", F.col("w._source").alias("_source"), now.alias("now"))
-    versions = versions.withColumn("before", F.lag("now").over(in_time)).where(~F.col("now").eqNullSafe(F.col("before")))
-    return versions.select(
+    return load_states(raw).where("starts").select(
         "transaction_id",
         F.row_number().over(in_time).cast("bigint").alias("version_no"),
-        *[F.col(f"now.{c}").alias(c) for c in content],
-        "_source",
+        *[F.col(f"w.{c}").alias(c) for c in INPUT_COLUMNS if c != "transaction_id"],
+        F.col("w._source").alias("_source"),
         F.col("_ingested_at").alias("valid_from"),
         F.lead("_ingested_at").over(in_time).alias("valid_to"),
     )

@@ -46,7 +46,9 @@ def exact_median(counts: DataFrame, key: str = "merchant", value: str = "amount_
     first over whole-unit buckets of the value, then only inside the buckets that hold
     those ranks. Returns (key, n, median) with the median as DECIMAL(20,5), unrounded.
     """
-    pairs = counts.withColumn("bucket", F.floor(F.col(value)))
+    # The join below needs buckets without NULL. Saying so for both its sides lets Spark scan
+    # and count the rows once.
+    pairs = counts.withColumn("bucket", F.floor(F.col(value))).where(F.col("bucket").isNotNull() & F.col(key).isNotNull())
     buckets = pairs.groupBy(key, "bucket").agg(F.sum("c").alias("bc"))
     by_key = Window.partitionBy(key)
     running = by_key.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -14,10 +14,12 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators import corrections as CO
 from ledgerline.operators import curate as C
 from ledgerline.operators import dedupe as D
 from ledgerline.operators import impact
@@ -29,9 +31,10 @@ from ledgerline.operators import validation as V
 from ledgerline.operators import views as W
 from ledgerline.plans import incremental as IN
 from ledgerline.plans import ingest as I
+from ledgerline.plans import maintenance as MT
 from ledgerline.plans import refresh as RF
 from ledgerline.plans.export import export_report
-from ledgerline.schemas import MAX_FILE_BYTES
+from ledgerline.schemas import FX_RATES, MAX_FILE_BYTES, SOURCE_CSV
 from ledgerline.sources import dropfolder as DF
 from ledgerline.sources.snapshot import budget_overwrite as _budget_overwrite
 from ledgerline.sources.snapshot import sheet_rows
@@ -50,6 +53,8 @@ class RunParameters:
     folder: str = "/landing/uploads/"
     currencies: tuple[str, ...] = ("EUR", "USD", "INR")
     max_bytes: int = MAX_FILE_BYTES
+    restated: tuple[dt.date, dt.date] = (dt.date(2021, 2, 1), dt.date(2026, 9, 1))
+    new_rates: tuple[tuple[str, str], ...] = (("EUR", "1"), ("USD", "0.926"), ("INR", "0.011"))
 
 
 RUN = RunParameters()
@@ -157,6 +162,45 @@ def transaction_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.transaction_history(_read(spark, tables_dir, "raw_txn"))
 
 
+# Looking back on loads.
+
+
+def undo_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take the latest CSV load out of the raw log; returns the transactions that this changes."""
+    wh = _warehouse(spark, "undo-load", {I.RAW: f"{tables_dir}/raw_txn.parquet"})
+    loads = _read(spark, tables_dir, "raw_txn").where(F.col("_source") == SOURCE_CSV)
+    latest = loads.agg(F.unix_micros(F.max("_ingested_at"))).first()[0] or 0
+    at = dt.datetime.fromtimestamp(0, UTC) + dt.timedelta(microseconds=latest)
+    return MT.undo_load(wh, _read(spark, tables_dir, "fx_rates"), SOURCE_CSV, at)
+
+
+def compact_raw_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw log without the rows that no report and no history depends on."""
+    return MT.compact_raw_log(_warehouse(spark, "compact-raw-log", {I.RAW: f"{tables_dir}/raw_txn.parquet"}))
+
+
+def restated_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cash-flow report as it stood at each past month start, with what was restated since the one before."""
+    return CO.restated_months(_read(spark, tables_dir, "raw_txn"), _read(spark, tables_dir, "fx_rates"), *RUN.restated)
+
+
+def sheet_deletions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions that the spreadsheet no longer has but reports still count."""
+    raw, sheet, rates = (_read(spark, tables_dir, name) for name in ("raw_txn", "sheet_txn", "fx_rates"))
+    return CO.sheet_deletions(raw, sheet, rates)
+
+
+def subscription_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which a recurring charge changed its price."""
+    return CO.subscription_price_changes(_curated(spark, tables_dir))
+
+
+def rate_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a new rate table would restate every month."""
+    new = spark.createDataFrame([(c, Decimal(rate)) for c, rate in RUN.new_rates], FX_RATES)
+    return CO.rate_change_impact(_curated(spark, tables_dir), new)
+
+
 # Merchants.
 
 

@@ -1,9 +1,9 @@
 """Loads into the raw tables: CSV uploads, the spreadsheet snapshot and dry runs.
 
-A CSV load runs in three committed steps, each a Spark write into the ``Warehouse``:
+A CSV load runs in three committed steps, each made of Spark writes into the ``Warehouse``:
 
-1. the file report of this run (every pending file with its status and reason), which
-   also fixes the set of files the run loads before anything is appended;
+1. the parsed files of this run and their report (every pending file with its status and
+   reason), which also fixes the set of files the run loads before anything is appended;
 2. the valid records of accepted files, appended to the raw transactions table, with the
    rejected records appended to the rejected-rows report;
 3. the manifest rows of the accepted files, written only after the data rows.
@@ -22,18 +22,18 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.validation import counts, rejected, sanitized_columns, with_reason
 from ledgerline.schemas import MANIFEST, MAX_FILE_BYTES, RAW_TRANSACTIONS, SOURCE_CSV, SOURCE_SHEET
-from ledgerline.sources.dropfolder import csv_records, file_admission, parse_files, pending
+from ledgerline.sources.dropfolder import FILE_KEY, csv_records, file_admission, parse_files, pending
 from ledgerline.sources.snapshot import budget_overwrite, sheet_rows, stamp
 from ledgerline.sources.tables import Warehouse
 
 RAW = "raw_transactions"
 BUDGETS = "raw_budgets"
 LOADED = "loaded_files"
+PARSED = "parsed_files"
 FILE_REPORT = "file_report"
 REJECTED = "rejected_rows"
 SHEET_SUMMARY = "sheet_load_summary"
 
-_FILE_KEY = ["path", "length", "modification_time"]
 
 
 def valid_csv_rows(records: DataFrame, ingested_at: dt.datetime, currencies=None) -> DataFrame:
@@ -77,19 +77,21 @@ class CsvLoad:
         self.run_id = run_id or f"csv-{uuid.uuid4().hex[:12]}"
 
     def stage(self) -> int:
-        """Write the file report of this run; returns the number of pending files.
+        """Parse the pending files and write their report; returns their number.
 
-        Nothing is written when no file is pending.
+        Every file is parsed once. The later steps read the records from the stored table. A
+        rerun after a stop in between goes on from there. Nothing is written when no file is
+        pending.
         """
-        manifest = self.wh.read(LOADED, MANIFEST)
-        files = pending(self.files, manifest, self.folder)
-        if files.limit(1).count() == 0:
-            return 0
-        parsed = parse_files(files, self.max_bytes)
-        report = file_admission(parsed, tuple(_FILE_KEY)).withColumn(
-            "run_id", F.lit(self.run_id)
-        )
-        return self.wh.append(FILE_REPORT, report, tag=self.run_id)
+        if not self.wh.committed(PARSED, self.run_id):
+            files = pending(self.files, self.wh.read(LOADED, MANIFEST), self.folder)
+            if files.select("path").limit(1).count() == 0:
+                return 0
+            parsed = parse_files(files, self.max_bytes)
+            accepted = [F.when(F.col("reason").isNull(), F.col(c)).alias(c) for c in ("header", "rows")]
+            self.wh.append(PARSED, parsed.select(*FILE_KEY, "reason", *accepted), tag=self.run_id)
+        report = file_admission(self.wh.rows_of(PARSED, self.run_id), tuple(FILE_KEY))
+        return self.wh.append(FILE_REPORT, report.withColumn("run_id", F.lit(self.run_id)), tag=self.run_id)
 
     def report(self) -> DataFrame:
         """(path, length, modification_time, status, reason) of this run's files."""
@@ -98,10 +100,6 @@ class CsvLoad:
             raise RuntimeError(f"run {self.run_id} has not been staged")
         return staged.drop("run_id")
 
-    def _parsed_accepted(self) -> DataFrame:
-        accepted = self.report().where(F.col("status") == "accepted").select(*_FILE_KEY)
-        return parse_files(self.files.join(accepted, _FILE_KEY, "left_semi"), self.max_bytes)
-
     def append_rows(self) -> int:
         """Append valid records to the raw table and rejected ones to their report.
 
@@ -109,7 +107,7 @@ class CsvLoad:
         between the two still reports the rejected records.
         """
         n = 0
-        records = csv_records(self._parsed_accepted())
+        records = csv_records(self.wh.rows_of(PARSED, self.run_id))
         if not self.wh.committed(RAW, self.run_id):
             rows = valid_csv_rows(records, self.ingested_at, self.currencies)
             n = self.wh.append(RAW, rows.select(*RAW_TRANSACTIONS.names), tag=self.run_id)
@@ -122,7 +120,7 @@ class CsvLoad:
         """Append the accepted files to the manifest, stamped with the load time."""
         accepted = self.report().where(F.col("status") == "accepted")
         entries = accepted.select(
-            *_FILE_KEY, F.lit(self.ingested_at).cast("timestamp").alias("loaded_at")
+            *FILE_KEY, F.lit(self.ingested_at).cast("timestamp").alias("loaded_at")
         )
         return self.wh.append(LOADED, entries.select(*MANIFEST.names), tag=self.run_id)
 

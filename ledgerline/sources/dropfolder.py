@@ -27,6 +27,9 @@ _RECORD = rf"(?!\z)((?:{_FIELD},)*+{_FIELD})(?:\n|\z)"
 
 _BOM = "﻿"
 
+#: What identifies a file of the listing.
+FILE_KEY = ["path", "length", "modification_time"]
+
 REASONS = [
     "too_large",
     "bad_encoding",
@@ -56,24 +59,27 @@ def folder_files(files: DataFrame, folder: str) -> DataFrame:
 
 def drop_folder_listing(files: DataFrame, folder: str) -> DataFrame:
     """(path, length, modification_time) of the CSV files a load considers."""
-    return folder_files(files, folder).select("path", "length", "modification_time")
+    return folder_files(files, folder).select(*FILE_KEY)
 
 
 def pending(files: DataFrame, manifest: DataFrame, folder: str) -> DataFrame:
     """Considered files (with content) that no manifest row names with the same identity.
 
     A file is identified by path, length and modification time, so a new file saved
-    under an old name is pending again. Repeated manifest rows change nothing.
+    under an old name is pending again. Repeated manifest rows change nothing. The manifest is
+    matched with the listing's keys alone, so however long it is, no contents are shuffled for it.
     """
-    taken = manifest.select("path", "length", "modification_time")
-    return folder_files(files, folder).join(
-        taken, ["path", "length", "modification_time"], "left_anti"
-    )
+    considered = folder_files(files, folder)
+    return considered.join(_pending_keys(considered, manifest), FILE_KEY, "left_semi")
+
+
+def _pending_keys(considered: DataFrame, manifest: DataFrame) -> DataFrame:
+    return considered.select(*FILE_KEY).join(manifest.select(*FILE_KEY), FILE_KEY, "left_anti")
 
 
 def pending_files(files: DataFrame, manifest: DataFrame, folder: str) -> DataFrame:
     """(path, length, modification_time) of pending files."""
-    return pending(files, manifest, folder).select("path", "length", "modification_time")
+    return _pending_keys(folder_files(files, folder), manifest)
 
 
 def _split_records(body: Column) -> Column:
