@@ -66,24 +66,22 @@ def match_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     of its columns), ``blocked``, and ``matches``, the sorted "list: key" of all active
     entries that match. A capture without URL or fetch time matches nothing.
 
-    Intervals are dealt by month, so an as-of lookup meets only what was active in the
-    capture's own month, however long the history of a popular host. Equal keys fetched in
-    the same month are looked up by a join that Spark can split when one host is hot.
+    An entry that was never removed stays active, also for captures later than the last change.
+    Repeated captures are judged alike, repeated changes count once, and without changes nothing
+    is blocked. An empty table of captures gives an empty result.
+
+    The as-of join has one row per interval, however long it lasts. It joins by key, so Spark can
+    split it when one host is hot.
     """
-    month = lambda t: F.trunc(t, "month")
-    last = F.coalesce("valid_to", F.greatest(F.current_timestamp(), "valid_from"))
-    active = (
-        validity_intervals(changes)
-        .withColumn("month", F.explode(F.sequence(month("valid_from"), month(last), F.expr("interval 1 month"))))
-    )
+    active = validity_intervals(changes)
     rows = captures.select(
         F.struct("*").alias("capture"), F.col("url").alias("url"), F.col("fetched_at").alias("at"),
     )
     # Distinct lookups first: a hot host fetched a million times is looked up per distinct time.
     asked = rows.select(F.explode(url_keys(F.col("url"))).alias("key"), "url", "at").where("at is not null").distinct()
+    in_time = (F.col("at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("at") < F.col("valid_to")))
     hits = (
-        asked.join(active, (asked["key"] == active["key"]) & (month("at") == active["month"]))
-        .where((F.col("at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("at") < F.col("valid_to"))))
+        asked.join(active, (asked["key"] == active["key"]) & in_time)
         .groupBy("url", "at")
         .agg(F.sort_array(F.collect_set(F.concat_ws(": ", "list_name", active["key"]))).alias("matches"))
     )

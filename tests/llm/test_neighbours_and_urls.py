@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -48,3 +49,31 @@ def test_lists_count_as_they_stood(spark):
     captures = spark.createDataFrame([(k, u, day(n)) for k, (u, n, _) in enumerate(cases)] + [(99, "http://bad.example.com", None)], "matches long, url string, fetched_at timestamp")
     got = {r["capture"]["matches"]: (r["blocked"], r["matches"]) for r in match_captures(captures, changes).collect()}
     assert got == {k: (bool(m), m) for k, (_, _, m) in enumerate(cases)} | {99: (False, [])}
+
+
+def test_lists_against_replaying_their_history(spark):
+    """Made-up lists with many changes, and captures before, between and long after them."""
+    random_ = random.Random(8)
+    day = lambda n: dt.datetime(2024, 1, 1) + dt.timedelta(days=n)
+    hosts = ["a.com", "b.a.com", "c.org", "x.c.org"]
+    changes = [(random_.choice(["one", "two"]), random_.choice(hosts), day(random_.randrange(60)), random_.random() < 0.6) for _ in range(150)]
+    changes.append(("one", "c.org", day(61), True))
+    captures = [(k, f"https://{random_.choice(hosts)}/p", day(random_.choice([*range(-5, 70), *[9000] * 9]))) for k in range(400)]
+
+    def listed(name, host, at):
+        past = [(time, state) for n, h, time, state in changes if n == name and h == host and time <= at]
+        return bool(past) and max(past)[1]
+
+    want = {}
+    for k, url, at in captures:
+        host = url.split("/")[2]
+        parents = [host[i:] for i in range(len(host)) if (i == 0 or host[i - 1] == ".") and "." in host[i:]]
+        want[k] = sorted(f"{name}: {parent}" for name in ("one", "two") for parent in parents if listed(name, parent, at))
+    frames = (
+        spark.createDataFrame(captures, "id long, url string, fetched_at timestamp"),
+        spark.createDataFrame(changes, "list_name string, entry string, changed_at timestamp, listed boolean"),
+    )
+    assert {r["capture"]["id"]: r["matches"] for r in match_captures(*frames).collect()} == want
+    assert any(want[k] for k, _, at in captures if at > day(8000))
+    assert match_captures(frames[0].where("false"), frames[1]).count() == 0
+    assert match_captures(frames[0], frames[1].where("false")).where("blocked").count() == 0
