@@ -134,3 +134,25 @@ def test_real_folder_listing(spark, tmp_path):
     assert names == ["B.CSV", "a.csv"]
     records = DF.csv_records(DF.parse_files(DF.folder_files(listing, folder))).collect()
     assert len(records) == 2 and {r.transaction_id for r in records} == {"t1"}
+
+
+def test_header_contract(spark, data_root):
+    """Missing and extra names of each readable file, as plain Python finds them."""
+    now = dt.datetime(2026, 8, 1, tzinfo=dt.timezone.utc)
+    crafted = spark.createDataFrame(
+        [(FOLDER + name, now, len(text.encode()), text.encode()) for name, text in CRAFTED.items()], FILE_LISTING
+    )
+    tables = spark.read.parquet(str(scale_dirs(data_root)[0] / "upload_files.parquet")).select(*crafted.columns)
+    files = crafted.unionByName(tables)
+    want = {}
+    for row in files.collect():
+        try:
+            text = bytes(row.content).decode("utf-8").removeprefix("﻿")
+        except UnicodeDecodeError:
+            continue
+        if text:
+            header = set(next(csv.reader(io.StringIO(text, newline=""))))
+            want[row.path] = (sorted(set(INPUT_COLUMNS) - header), sorted(header - set(INPUT_COLUMNS)))
+    got = {r.path: (r.missing_columns, r.extra_columns) for r in DF.header_contract(files).collect()}
+    assert got == want
+    assert want[FOLDER + "missing.csv"] == (["amount"], ["Amount"]) and want[FOLDER + "reordered.csv"] == ([], ["balance"])
