@@ -159,7 +159,8 @@ def _candidates(docs: DataFrame, measured: DataFrame, width: int, similarity: Fr
 
     Of documents with equal sets only the one with the least doc_id is signed.
     """
-    shards = shard_count(docs)
+    # Signatures take more memory than the texts they stand for, so fewer texts go to a shard.
+    shards = 3 * shard_count(docs)
     firsts = measured.groupBy("name").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
     copies = IdSet.save(measured.where("doc_id is not null").select("doc_id").join(firsts, "doc_id", "left_anti").distinct())
 
