@@ -15,7 +15,7 @@ occur; the others count by the number of different words before them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.shards import (
     BLOCKS, block_batch, blocks, pack, pack_sorted, shard_count, shard_of, sum_by_key, unpack, unpack_sorted,
 )
-from ledgerline.llm.storage import open_array, save_array
+from ledgerline.llm.storage import open_array, open_arrays, save_array, save_arrays
 from ledgerline.llm.wordhash import Texts, mix, text_slices, word_hashes
 from ledgerline.sources.tables import shared_folder
 
@@ -40,6 +40,13 @@ _HELD_RUNS = 1_000_000
 _BASE = 0x9E3779B97F4A7C15
 #: Numbers of a run: its count, how often it leads, and how many runs it leads once, twice, more.
 _NUMBERS = 5
+#: Stands for rows of numbers that are not among a shard's commonest.
+_RARE = 255
+#: Ids of unknown words and of the start of a text. Words follow, frequent ones first, because
+#: small numbers take less room on their way between tasks.
+UNKNOWN, START, _FIRST_ID = 0, 1, 2
+#: Bytes of text scored at a time. Each time all shards are looked into.
+_SCORED = 4 << 20
 
 
 def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -48,19 +55,48 @@ def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, bounds[1:], END), bounds + np.arange(len(bounds))
 
 
+def _split(hashes: np.ndarray, shard: int, shards: int, rest: type) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a shard as 32 bits that ascend with them, and their lowest bits as ``rest``.
+
+    With 32 lowest bits nothing is lost. With 16, one in 10**8 hashes is taken for another.
+    """
+    first = -(-(shard << 32) // shards) << 32
+    width = ((1 << 32) // shards + 1) << 32
+    shift = min(width.bit_length() - 32, 32)
+    return (hashes - np.uint64(first) >> np.uint64(shift)).astype(np.uint32), hashes.astype(rest)
+
+
+def _save_sorted(
+    folder: str, name: str, shard: int, shards: int, rest: type, keys: np.ndarray, numbers: np.ndarray, *more: np.ndarray
+) -> None:
+    """Store ascending keys with a row of numbers each. The 255 commonest rows take a byte."""
+    _, first, kind, times = np.unique(
+        _run_keys([mix(x) for x in numbers.T]), return_index=True, return_inverse=True, return_counts=True
+    )
+    common = np.argsort(-times, kind="stable")[:_RARE]
+    codes = np.full(len(times), _RARE, np.uint8)
+    codes[common] = np.arange(len(common))
+    codes = codes[kind]
+    rare = np.flatnonzero(codes == _RARE)
+    table = np.zeros((_RARE + 1, numbers.shape[1]), np.int64)
+    table[: len(common)] = numbers[first[common]]
+    arrays = codes, table, rare.astype(np.uint32), np.ascontiguousarray(numbers[rare]), *more
+    save_arrays(folder, f"{name}-{shard}", *_split(keys, shard, shards, rest), *arrays)
+
+
 @dataclass
 class Sorted:
-    """Ascending hashes in shards, and where each shard starts in the whole."""
+    """Ascending hashes in shards with numbers for each, and where each shard starts in the whole."""
 
     folder: str
     name: str
     starts: np.ndarray
-    _open: dict = field(default_factory=dict)
+    _open: dict[int, list[np.ndarray]] = field(default_factory=dict)
 
-    def _arrays(self, shard: int, part: str) -> np.ndarray:
-        if (shard, part) not in self._open:
-            self._open[shard, part] = open_array(self.folder, f"{self.name}-{part}-{shard}")
-        return self._open[shard, part]
+    def _arrays(self, shard: int) -> list[np.ndarray]:
+        if shard not in self._open:
+            self._open[shard] = open_arrays(self.folder, f"{self.name}-{shard}")
+        return self._open[shard]
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Position of each hash, or -1. The hashes must ascend."""
@@ -68,32 +104,44 @@ class Sorted:
         bounds = np.searchsorted(shard_of(hashes, shards), np.arange(shards + 1))
         found = np.full(len(hashes), -1, np.int64)
         for shard in np.flatnonzero(np.diff(bounds) * np.diff(self.starts)).tolist():
-            part, known = hashes[bounds[shard] : bounds[shard + 1]], self._arrays(shard, "keys")
-            at = np.minimum(np.searchsorted(known, part), len(known) - 1)
-            found[bounds[shard] : bounds[shard + 1]] = np.where(known[at] == part, at + self.starts[shard], -1)
+            high, low = self._arrays(shard)[:2]
+            part = slice(bounds[shard], bounds[shard + 1])
+            own_high, own_low = _split(hashes[part], shard, shards, low.dtype)
+            at, left = np.searchsorted(high, own_high), np.arange(len(own_high))
+            # Few hashes have equal high bits; those are tried one after the other.
+            while len(left):
+                left = left[at[left] < len(high)]
+                left = left[high[at[left]] == own_high[left]]
+                same = low[at[left]] == own_low[left]
+                found[part][left[same]] = at[left[same]] + self.starts[shard]
+                left = left[~same]
+                at[left] += 1
         return found
 
-    def get(self, part: str, positions: np.ndarray) -> np.ndarray:
-        """Values at ascending positions; 0 for -1."""
+    def get(self, positions: np.ndarray, width: int) -> np.ndarray:
+        """The ``width`` numbers at ascending positions; 0 for -1."""
+
+        def numbers(shard: int, at: np.ndarray) -> np.ndarray:
+            codes, table, places, rare = self._arrays(shard)[2:6]
+            codes = codes[at]
+            values = table[codes]
+            unusual = np.flatnonzero(codes == _RARE)
+            values[unusual] = rare[np.searchsorted(places, at[unusual])]
+            return values
+
+        return self._gather(positions, np.zeros((0, width), np.int64), numbers)
+
+    def ids(self, positions: np.ndarray) -> np.ndarray:
+        """The ids of words at ascending positions; UNKNOWN for -1."""
+        return self._gather(positions, np.zeros(0, np.uint32), lambda shard, at: self._arrays(shard)[6][at])
+
+    def _gather(self, positions: np.ndarray, empty: np.ndarray, read: Callable) -> np.ndarray:
         bounds = np.searchsorted(positions, self.starts)
-        pieces = [np.zeros((bounds[0], *self._shape(part)), np.int64)]
-        for shard in range(len(self.starts) - 1):
-            at = positions[bounds[shard] : bounds[shard + 1]] - self.starts[shard]
-            if len(at):
-                stored = self._arrays(shard, part)[at]
-                values = stored.astype(np.int64, order="C")
-                if stored.dtype == np.uint8:
-                    width = values[0].size
-                    flat = np.flatnonzero(values == 255)
-                    places, large = self._arrays(shard, f"{part}_large")
-                    values.ravel()[flat] = large[np.searchsorted(places, at[flat // width] * width + flat % width)]
-                pieces.append(values)
+        pieces = [np.zeros((bounds[0], *empty.shape[1:]), empty.dtype)]
+        for shard in np.flatnonzero(np.diff(bounds)).tolist():
+            pieces.append(read(shard, positions[bounds[shard] : bounds[shard + 1]] - self.starts[shard]))
         return np.concatenate(pieces)
 
-    @staticmethod
-    def _shape(part: str) -> tuple[int, ...]:
-        return (_NUMBERS - 1,) if part == "stats" else ()
-
 
 def _counted(docs: DataFrame, keys_of, shards: int) -> DataFrame:
     """Blocks with the distinct keys that ``keys_of`` gives for texts, and their counts."""
@@ -160,7 +208,7 @@ class LanguageModel:
     """Where the arrays lie, and the few numbers that hold for the whole corpus.
 
     ``runs`` and ``discounts`` have an entry for each length, from 1 to the order. The start of
-    a text leads runs like a word; its position comes after the last word's.
+    a text leads runs like a word.
     """
 
     words: Sorted
@@ -177,20 +225,19 @@ class LanguageModel:
         distinct, where = np.unique(keys, return_inverse=True)
         at = table.find(distinct)
         order = np.argsort(at, kind="stable")
-        counts, stats = np.empty(len(at), np.int64), np.zeros((len(at), _NUMBERS - 1), np.int64)
-        counts[order] = table.get("counts", at[order])
-        if length < len(self.runs):
-            stats[order] = table.get("stats", at[order])
-        return counts[where], stats[where]
+        numbers = np.zeros((len(at), _NUMBERS), np.int64)
+        width = _NUMBERS if length < len(self.runs) else 1
+        numbers[order, :width] = table.get(at[order], width)
+        return numbers[where, 0], numbers[where, 1:]
 
     def log_probabilities(self, hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """log10 of each token's probability, and its count in the corpus."""
         distinct, where = np.unique(hashes, return_inverse=True)
         at = self.words.find(distinct)
         order = np.argsort(at, kind="stable")
-        counts = np.empty(len(at), np.int64)
-        counts[order] = self.words.get("counts", at[order])
-        token, start = mix(at)[where], mix(np.array([self.n_words]))
+        counts, ids = np.empty(len(at), np.int64), np.empty(len(at), np.uint32)
+        counts[order], ids[order] = self.words.get(at[order], 1)[:, 0], self.words.ids(at[order])
+        token, start = mix(ids)[where], mix(np.array([START]))
         place = np.arange(len(token)) - np.repeat(starts[:-1], np.diff(starts))
 
         follows, stats = self._look_up(1, token)
@@ -249,17 +296,10 @@ def _read_runs(group: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np
     return _distinct_runs(np.concatenate(words, axis=1).T, np.concatenate(numbers, axis=1).T)
 
 
-def _save_small(folder: str, name: str, shard: int, values: np.ndarray) -> None:
-    """Store numbers that hardly ever reach 255 in a byte each, and the others beside them."""
-    large = np.flatnonzero(values >= 255)
-    save_array(folder, f"{name}-{shard}", np.minimum(values, 255).astype(np.uint8, order="C"))
-    save_array(folder, f"{name}_large-{shard}", np.stack([large, values.ravel()[large]]))
-
-
 def fit_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
     """Count the runs of up to ``order`` words (2 at least) of all ``docs`` (doc_id, text).
 
-    Holds corpora of up to 2**32 - 1 different words; runs are bounded by the disk alone.
+    Holds corpora of about 4 * 10**9 different words; runs are bounded by the disk alone.
     """
     if order < 2:
         raise ValueError("order must be 2 or more")
@@ -268,8 +308,9 @@ def fit_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
 
     def save_words(group: pa.Table) -> pa.Table:
         shard, keys, counts = _merged(group)
-        save_array(folder, f"words-keys-{shard}", keys)
-        save_array(folder, f"words-counts-{shard}", counts)
+        ids = np.empty(len(keys), np.uint32)
+        ids[np.argsort(-counts, kind="stable")] = np.arange(len(keys)) * shards + shard + _FIRST_ID
+        _save_sorted(folder, "words", shard, shards, np.uint32, keys, counts[:, None], ids)
         return pa.table({"shard": [shard], "size": [len(keys)], "total": [int(counts.sum())]})
 
     counted = _counted(docs, lambda texts: tokens(texts)[0], shards)
@@ -296,8 +337,8 @@ def fit_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
             for texts in text_slices(batch):
                 hashes, starts = tokens(texts)
                 distinct, where = np.unique(hashes, return_inverse=True)
-                at = words.find(distinct)[where].astype(np.uint32)
-                held.append(np.stack([_earlier(at, starts, k, n_words) for k in range(order - 1, -1, -1)], axis=1))
+                at = words.ids(words.find(distinct))[where]
+                held.append(np.stack([_earlier(at, starts, k, START) for k in range(order - 1, -1, -1)], axis=1))
                 size += len(at)
                 if size >= _HELD_RUNS:
                     yield flush()
@@ -311,19 +352,17 @@ def fit_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
             shard = group["shard"][0].as_py()
             keys, words, numbers = _read_runs(group, length)
             # Runs with more than one start only carry the count of a shorter run.
-            real = np.ones(len(keys), bool) if length < 3 else words[:, 1] != n_words
+            real = np.ones(len(keys), bool) if length < 3 else words[:, 1] != START
             counts, own = numbers[:, 0], numbers[real, 0]
-            save_array(folder, f"runs{length}-keys-{shard}", keys[real])
-            _save_small(folder, f"runs{length}-counts", shard, own)
-            if length < order:
-                _save_small(folder, f"runs{length}-stats", shard, numbers[real, 1:])
+            kept = numbers[real] if length < order else own[:, None]
+            _save_sorted(folder, f"runs{length}", shard, run_shards, np.uint16, keys[real], kept)
             sizes = [len(own), *((own == n).sum() for n in (1, 2, 3, 4)), (own >= 3).sum()]
             save_array(folder, f"runs{length}-sizes-{shard}", np.array(sizes))
             if length == 1:
                 return pa.Table.from_batches([block_batch([])])
             leads = np.stack([np.zeros_like(own), own, own == 1, own == 2, own >= 3], axis=1)
             shorter = np.zeros_like(numbers)
-            shorter[:, 0] = 1 if length < 3 else np.where(words[:, 1] == n_words, counts, 1)
+            shorter[:, 0] = 1 if length < 3 else np.where(words[:, 1] == START, counts, 1)
             both = np.concatenate([words[real, :-1], words[:, 1:]]), np.concatenate([leads, shorter])
             return pa.Table.from_batches([_run_blocks(*both, run_shards)])
 
@@ -366,7 +405,7 @@ def score_texts(text: Column, model: LanguageModel) -> Column:
         for column in columns:
             parts = [np.zeros((0, 4))]
             batch = pa.record_batch([pa.array(np.zeros(len(column), np.int64)), column], ["id", "text"])
-            for texts in text_slices(batch):
+            for texts in text_slices(batch, _SCORED):
                 hashes, starts = tokens(texts)
                 logs, counts = model.log_probabilities(hashes, starts)
                 base = np.log10((counts + 1) / base_total)

@@ -39,7 +39,8 @@ def pack(numbers: np.ndarray) -> bytes:
 
 def unpack(data: bytes, kind: type) -> np.ndarray:
     planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
-    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+    # A copy can be written to, also where it holds a single number.
+    return planes.reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
 def pack_sorted(numbers: np.ndarray) -> bytes:
