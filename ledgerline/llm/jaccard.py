@@ -418,6 +418,9 @@ def connected(links: DataFrame) -> DataFrame:
 
     Each round points both ends of every link at the smallest node known beside them, first
     for larger neighbours, then for smaller ones, until each component is a star.
+
+    Joins are by shuffle: links compress so well that Spark takes a large table of them for one
+    small enough to gather in the driver.
     """
     stars, before = stored(links.where("a != b").distinct(), "links"), None
     while True:
@@ -427,10 +430,10 @@ def connected(links: DataFrame) -> DataFrame:
         before = count
         both = stars.union(stars.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), "a").alias("root"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).where("a != b").distinct()
+        large = both.join(least.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).where("a != b").distinct()
         down = large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         least = down.groupBy("a").agg(F.min("b").alias("root"))
-        small = down.join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).union(least)
+        small = down.join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("root").alias("b")).union(least)
         stars = stored(small.where("a != b").distinct(), "links")
 
 
@@ -449,11 +452,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: Fraction = Frac
     measured = stored(_set_names(docs, width), "set-names")
     candidates = _candidates(docs, measured, width, similarity)
     roots = connected(_links(docs, measured, candidates, width, similarity))
-    named = measured.join(roots, "name", "left").withColumn(
+    named = measured.join(roots.hint("merge"), "name", "left").withColumn(
         "root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "name"))
     )
     components = named.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return named.join(components, "root", "left").select(
+    return named.join(components.hint("merge"), "root", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 

@@ -167,7 +167,7 @@ def _links(prints: DataFrame) -> DataFrame:
     blocks = F.ceil(F.col("n") / _COMPARED).cast("int")
     own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
     placed = (
-        keys.join(shared.select("key", blocks.alias("blocks")), "key")
+        keys.join(shared.select("key", blocks.alias("blocks")).hint("merge"), "key")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("fingerprint", F.xxhash64("key", F.least(own, "other"), F.greatest(own, "other")).alias("meeting"))
     )
@@ -195,7 +195,7 @@ def near_fingerprints(docs: DataFrame, width: int = 3) -> DataFrame:
     measured = stored(docs.mapInArrow(measure, "doc_id long, fingerprint long"), "simhashes")
     prints = stored(measured.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "distinct-simhashes")
     roots = connected(_links(prints)).select(F.col("name").alias("fingerprint"), "root")
-    rooted = prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = prints.join(roots.hint("merge"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    components = rooted.join(least, "root").select("fingerprint", "component_id")
-    return measured.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    components = rooted.join(least.hint("merge"), "root").select("fingerprint", "component_id")
+    return measured.join(components.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -45,6 +45,13 @@ def test_long_texts_are_read_in_parts(monkeypatch):
     assert s.simhash(text) == plain_simhash(text)
 
 
+def test_components_are_not_gathered_in_the_driver(spark):
+    """However well links and fingerprints compress, joins with them are by shuffle."""
+    found = s.near_fingerprints(documents(spark, texts()))
+    found.collect()
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_documents(spark):
     assert s.near_fingerprints(documents(spark, [])).collect() == []
 
