@@ -12,6 +12,7 @@ from tests.helpers import UTC, raw_rows
 
 JOBS = [
     dedupe.superseded_versions,
+    dedupe.duplicate_id_report,
 ]
 
 
