@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import clean, month_key
 from ledgerline.operators.curate import curate_latest, load_rates, to_eur
-from ledgerline.operators.dedupe import RAW_COLUMNS, has_key, latest_per_transaction, load_states
+from ledgerline.operators.dedupe import RAW_COLUMNS, by_id, has_key, latest_among, latest_per_transaction, load_states
 from ledgerline.operators.recurring import exact_median
 from ledgerline.operators.reports import MONEY
 from ledgerline.schemas import SOURCE_SHEET
@@ -36,8 +36,8 @@ def load_removal(raw: DataFrame, rates: DataFrame, load: Column) -> DataFrame:
     """
     touched = raw.where(load).where(has_key(raw)).select("transaction_id").distinct()
     versions = raw.join(touched, "transaction_id", "left_semi")
-    before = _by_raw_id(latest_per_transaction(versions).where(load), rates)
-    after = _by_raw_id(latest_per_transaction(versions.where(~load)), rates)
+    before = _by_raw_id(latest_among(versions).where(load), rates)
+    after = _by_raw_id(latest_among(versions.where(~load)), rates)
     old = before.select("_id", F.col("amount_eur").alias("old_amount_eur"))
     new = after.select("_id", *[F.col(c).alias(f"new_{c.lstrip('_')}") for c in ("amount_eur", "_source", "_ingested_at")], F.lit(True).alias("kept"))
     return old.join(new, "_id", "left").select(
@@ -53,10 +53,13 @@ def compacted_log(raw: DataFrame) -> DataFrame:
     Of each id these are the row that started each version, and the latest row. Loads that
     repeated a version unchanged leave no row, so the log stops growing with every one.
     """
-    states = load_states(raw)
     last = F.lead("_ingested_at").over(Window.partitionBy("transaction_id").orderBy("_ingested_at")).isNull()
-    kept = states.withColumn("last", last).where("starts or last")
-    return kept.select(*[F.col(f"w.{c}").alias(c) for c in RAW_COLUMNS])
+
+    def compacted(rows: DataFrame) -> DataFrame:
+        kept = load_states(rows).withColumn("last", last).where("starts or last")
+        return kept.select(*[F.col(f"w.{c}").alias(c) for c in RAW_COLUMNS])
+
+    return by_id(raw.where(has_key(raw)), compacted)
 
 
 def _month_start_after(time: str) -> Column:

@@ -8,11 +8,13 @@ from collections import Counter
 import pytest
 
 from ledgerline.operators import dedupe
+from ledgerline.operators.corrections import compacted_log
 from tests.helpers import UTC, raw_rows
 
 JOBS = [
     dedupe.superseded_versions,
     dedupe.duplicate_id_report,
+    compacted_log,
 ]
 
 
