@@ -14,6 +14,7 @@ from tests.helpers import UTC, raw_rows
 JOBS = [
     dedupe.superseded_versions,
     dedupe.duplicate_id_report,
+    dedupe.transaction_history,
     compacted_log,
 ]
 
