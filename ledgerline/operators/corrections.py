@@ -76,7 +76,7 @@ def restated_months(raw: DataFrame, rates: DataFrame, first: dt.date, last: dt.d
     are running totals of these changes: the ledger is read once, not once per month.
     """
     following = F.lead("_ingested_at").over(Window.partitionBy("transaction_id").orderBy("_ingested_at"))
-    states = load_states(raw).withColumn("_until", following)
+    states = by_id(raw.where(has_key(raw)), lambda rows: load_states(rows).withColumn("_until", following))
     rows = states.select(*[F.col(f"w.{c}").alias(c) for c in RAW_COLUMNS], "_until")
     dated = curate_latest(rows, rates, carry=("_until",)).where("date is not null")
     spans = dated.select(
