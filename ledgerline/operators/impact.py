@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.curate import curate_latest
-from ledgerline.operators.dedupe import RAW_COLUMNS, latest_per_transaction
+from ledgerline.operators.dedupe import RAW_COLUMNS, latest_among
 
 COMPARED = ["date", "merchant", "amount", "currency", "amount_eur", "type", "category", "account", "notes"]
 
@@ -18,8 +18,8 @@ def load_impact(raw: DataFrame, incoming: DataFrame, rates: DataFrame) -> DataFr
     by the exact raw id. A row that would differ only in its source or load time is left out.
     """
     touched = incoming.select("transaction_id").distinct()
-    stored = latest_per_transaction(raw.join(touched, "transaction_id", "left_semi"))
-    merged = latest_per_transaction(stored.unionByName(incoming.select(*RAW_COLUMNS)))
+    stored = latest_among(raw.join(touched, "transaction_id", "left_semi"))
+    merged = latest_among(stored.unionByName(incoming.select(*RAW_COLUMNS)))
 
     def curated(latest: DataFrame, name: str) -> DataFrame:
         rows = curate_latest(latest.withColumn("_id", F.col("transaction_id")), rates, carry=("_id",))

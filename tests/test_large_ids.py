@@ -12,6 +12,7 @@ from ledgerline.operators.corrections import compacted_log
 from tests.helpers import UTC, raw_rows
 
 JOBS = [
+    dedupe.latest_per_transaction,
     dedupe.superseded_versions,
     dedupe.duplicate_id_report,
     dedupe.transaction_history,
