@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import re
 from contextlib import contextmanager
 
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import dedupe
 from ledgerline.operators.corrections import load_removal, of_load
 from ledgerline.operators.dedupe import dealt_out, latest_per_transaction
+from ledgerline.operators.recurring import subscription_tracker, subscriptions_from_charges
 from tests.helpers import rates, raw_rows
 from tests.test_golden_ledger import LOAD1, LOAD2
 from tests.test_plans import _plan
@@ -50,3 +53,17 @@ def test_a_removed_load_does_not_shuffle_the_log(spark):
         removal = load_removal(raw, fx, of_load("csv_upload", LOAD2))
         assert "LeftSemi" in _plan(removal) and "SortMergeJoin [transaction_id" not in _plan(removal)
         assert [(r.transaction_id, r.change, str(r.new_amount_eur)) for r in removal.collect()] == [("a", "restored", "4.0000")]
+
+
+def test_charges_meet_their_median_after_one_shuffle(spark):
+    charges = [("StreamCo", dt.date(2026, month, 3), "9.99") for month in (1, 2, 3)] + [("Shop", dt.date(2026, 1, 4), "5.00")]
+    rows = spark.createDataFrame(charges, "merchant string, date date, amount string")
+    curated = rows.select("merchant", "date", F.col("amount").cast("decimal(18,4)").alias("amount_eur"), F.lit("expense").alias("type"))
+    with _set(spark, broadcast="-1"):
+        found = subscription_tracker(curated)
+        assert "hashpartitioning(merchant, amount_eur, year_month" not in re.sub(r"#\d+", "", _plan(found))
+        assert [(r.merchant, r.occurrence_count, r.last_seen) for r in found.collect()] == [("StreamCo", 3, dt.date(2026, 3, 3))]
+        stored = curated.select("merchant", "amount_eur", "date", F.lit(1).alias("n"))
+        again = subscriptions_from_charges(stored)
+        assert "hashpartitioning(merchant, amount_eur" not in re.sub(r"#\d+", "", _plan(again))
+        assert again.collect() == found.collect()
